@@ -47,3 +47,45 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "position") ->
     head = df.orderBy(*order).limit(k)
     # ``head`` has at most k rows, so this one-partition window is bounded by k.
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def running_max_plus(df: DataFrame, order: str, add: str, floor: str, start: int,
+                     name: str = "before", num_partitions: int | None = None) -> DataFrame:
+    """Value of a running register just *before* each row, in ``order``.
+
+    The register starts at ``start`` and each row applies ``x -> max(x + add, floor)`` (a null
+    ``floor`` means no floor). Composition of such steps is associative, so the scan runs as a
+    distributed prefix computation: rows are range-partitioned on ``order``, each partition
+    computes its local cumulative sum of ``add`` and cumulative maximum of ``floor - sum``, and
+    partitions are shifted by the combined totals of the partitions before them (one row per
+    partition, broadcast).
+
+    Used for the largest id of a table as files are appended: an explicit-id file raises it to its
+    largest id, a file numbered serially adds its record count.
+    """
+    n = num_partitions or _default_partitions(df)
+    neg_inf = F.lit(-(2 ** 62)).cast("long")
+    w = Window.partitionBy("_part").orderBy(order)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    local = (df.repartitionByRange(n, F.col(order))
+             .withColumn("_part", F.spark_partition_id())
+             .withColumn("_a", F.coalesce(F.col(add).cast("long"), F.lit(0).cast("long")))
+             .withColumn("_s", F.sum("_a").over(upto))
+             .withColumn("_g", F.coalesce(F.col(floor).cast("long"), neg_inf) - F.col("_s"))
+             .withColumn("_m", F.max("_g").over(upto)))
+    local = local.checkpoint(eager=True)
+    parts = local.groupBy("_part").agg(F.sum("_a").alias("_tot"), F.max("_g").alias("_loc"))
+    # Partition table: at most ``n`` rows, so the window and the broadcast are bounded.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_s_in", F.coalesce(F.sum("_tot").over(before), F.lit(0).cast("long")))
+    parts = parts.withColumn("_m_in", F.coalesce(F.max(F.col("_loc") - F.col("_s_in")).over(before), neg_inf))
+    joined = local.join(F.broadcast(parts.select("_part", "_s_in", "_m_in")), "_part")
+    # Register after this row: S + max(start, M); before it: subtract this row's step.
+    s_incl = F.col("_s_in") + F.col("_s")
+    m_incl = F.greatest(F.col("_m_in"), F.col("_m") - F.col("_s_in"))
+    s_excl = s_incl - F.col("_a")
+    # Max over rows strictly before: recompute from the inclusive one by excluding this row's term.
+    m_excl = F.greatest(F.col("_m_in"), F.col("_m_prev") - F.col("_s_in"))
+    joined = joined.withColumn("_m_prev", F.coalesce(F.lag("_m").over(w), neg_inf))
+    value = s_excl + F.greatest(F.lit(start).cast("long"), m_excl)
+    return joined.withColumn(name, value).drop("_part", "_a", "_s", "_g", "_m", "_m_prev", "_s_in", "_m_in")

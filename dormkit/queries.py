@@ -63,3 +63,137 @@ def approx_occupancy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantiles.approx_age_quantiles(read_students(spark, data_dir))
+
+
+# --- landed records ---------------------------------------------------------------------------
+
+from dormkit.operators import validation as v  # noqa: E402
+from dormkit.sources.tables import ROOMS, STUDENTS, read_docs  # noqa: E402
+
+
+def _parsed(spark: SparkSession, data_dir: str, spec, reuse: bool = False) -> DataFrame:
+    parsed = v.parse_records(read_docs(spark, data_dir, spec.name), spec)
+    # Jobs that read the parsed records in several branches materialise them once, so the
+    # tokenizer runs a single time per record.
+    return parsed.checkpoint(eager=True) if reuse else parsed
+
+
+def _both(spark, data_dir, fn, reuse=False) -> DataFrame:
+    return fn(_parsed(spark, data_dir, ROOMS, reuse), ROOMS).unionByName(
+        fn(_parsed(spark, data_dir, STUDENTS, reuse), STUDENTS))
+
+
+def scan_student_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return v.scan_records(read_docs(spark, data_dir, "students"), STUDENTS)
+
+
+def scan_room_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return v.scan_records(read_docs(spark, data_dir, "rooms"), ROOMS)
+
+
+def typed_student_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return v.typed_records(_parsed(spark, data_dir, STUDENTS), STUDENTS)
+
+
+def typed_room_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return v.typed_records(_parsed(spark, data_dir, ROOMS), ROOMS)
+
+
+def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _both(spark, data_dir, lambda p, s: v.malformed_records(p, s.name))
+
+
+def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _both(spark, data_dir, v.type_violations)
+
+
+def required_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _both(spark, data_dir, v.required_field_violations)
+
+
+def unknown_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _both(spark, data_dir, v.unknown_key_violations)
+
+
+def name_length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _both(spark, data_dir, v.name_length_violations)
+
+
+def duplicate_id_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return v.duplicate_id_violations(_parsed(spark, data_dir, ROOMS), read_rooms(spark, data_dir), "rooms").unionByName(
+        v.duplicate_id_violations(_parsed(spark, data_dir, STUDENTS), read_students(spark, data_dir), "students"))
+
+
+def orphan_room_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return v.orphan_room_violations(_parsed(spark, data_dir, STUDENTS), read_rooms(spark, data_dir),
+                                    _parsed(spark, data_dir, ROOMS, reuse=True))
+
+
+def serial_id_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return v.serial_id_assignment(_parsed(spark, data_dir, ROOMS, True), read_rooms(spark, data_dir), "rooms").unionByName(
+        v.serial_id_assignment(_parsed(spark, data_dir, STUDENTS, True), read_students(spark, data_dir), "students"))
+
+
+def _reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return v.record_reasons(_parsed(spark, data_dir, ROOMS, True), _parsed(spark, data_dir, STUDENTS, True),
+                            read_rooms(spark, data_dir), read_students(spark, data_dir))
+
+
+def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reasons(spark, data_dir)
+
+
+def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return v.validation_summary(_reasons(spark, data_dir))
+
+
+def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return v.landing_file_inventory(read_docs(spark, data_dir, "rooms"), "rooms").unionByName(
+        v.landing_file_inventory(read_docs(spark, data_dir, "students"), "students"))
+
+
+# --- loads ------------------------------------------------------------------------------------
+
+from dormkit.plans import loads  # noqa: E402
+from dormkit.session import scratch_dir  # noqa: E402
+from dormkit.sources.store import TableStore  # noqa: E402
+
+
+def _full_refresh(spark: SparkSession, data_dir: str):
+    store = TableStore(spark, scratch_dir(spark, "full-refresh"))
+    files, result = loads.full_refresh_load(spark, store, read_docs(spark, data_dir, "rooms"),
+                                            read_docs(spark, data_dir, "students"))
+    return store, files, result
+
+
+def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _full_refresh(spark, data_dir)[1]
+
+
+def loaded_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _full_refresh(spark, data_dir)[0].read("rooms")
+
+
+def loaded_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _full_refresh(spark, data_dir)[0].read("students")
+
+
+def rejected_file_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _full_refresh(spark, data_dir)[0]
+    return spark.read.parquet(store.path("_rejected_files"))
+
+
+def incremental_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark, scratch_dir(spark, "append"))
+    store.seed(read_rooms(spark, data_dir), read_students(spark, data_dir))
+    files, _ = loads.incremental_append_load(spark, store, read_docs(spark, data_dir, "rooms"),
+                                             read_docs(spark, data_dir, "students"))
+    return files
+
+
+def resumable_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the load, stops it after its first commit unit, then resumes it to the end."""
+    store = TableStore(spark, scratch_dir(spark, "resumable"))
+    room_docs, student_docs = read_docs(spark, data_dir, "rooms"), read_docs(spark, data_dir, "students")
+    loads.resumable_full_load(spark, store, room_docs, student_docs, files_per_unit=16, stop_after_units=1)
+    return loads.resumable_full_load(spark, store, room_docs, student_docs, files_per_unit=16)
