@@ -197,3 +197,24 @@ def resumable_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     room_docs, student_docs = read_docs(spark, data_dir, "rooms"), read_docs(spark, data_dir, "students")
     loads.resumable_full_load(spark, store, room_docs, student_docs, files_per_unit=16, stop_after_units=1)
     return loads.resumable_full_load(spark, store, room_docs, student_docs, files_per_unit=16)
+
+
+# --- exports and the whole run ----------------------------------------------------------------
+
+from dormkit.plans import reports as report_plans  # noqa: E402
+
+
+def report_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_plans.export_reports(spark, read_rooms(spark, data_dir), read_students(spark, data_dir),
+                                       scratch_dir(spark, "json-export"), "json")
+
+
+def report_xml_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_plans.export_reports(spark, read_rooms(spark, data_dir), read_students(spark, data_dir),
+                                       scratch_dir(spark, "xml-export"), "xml")
+
+
+def report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_dir(spark, "report-run")
+    return report_plans.report_run(spark, TableStore(spark, f"{root}/tables"), read_docs(spark, data_dir, "rooms"),
+                                   read_docs(spark, data_dir, "students"), root, "json")
