@@ -17,37 +17,69 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-class _Number(str):
-    """The text of a JSON number, kept exactly as written."""
-
-
-def _reject_constant(name: str):
-    raise ValueError(f"not JSON: {name}")
-
-
-def _render(value) -> str:
-    """JSON text of a nested value, with numbers as written."""
-    if isinstance(value, _Number):
-        return str(value)
-    if isinstance(value, dict):
-        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _render(v) for k, v in value.items()) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(_render(v) for v in value) + "]"
-    return json.dumps(value, ensure_ascii=False)
-
+def _make_tokenizer(fields: tuple[str, ...]):
+    """Build the batch tokenizer as a closure, so executors need only ``json`` and ``pandas``."""
+
+    class Number(str):
+        """The text of a JSON number, kept exactly as written."""
+
+    def reject_constant(name):
+        raise ValueError(f"not JSON: {name}")
+
+    def render(value):
+        if isinstance(value, Number):
+            return str(value)
+        if isinstance(value, dict):
+            return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + render(v) for k, v in value.items()) + "}"
+        if isinstance(value, list):
+            return "[" + ",".join(render(v) for v in value) + "]"
+        return json.dumps(value, ensure_ascii=False)
+
+    def kind_and_text(value):
+        if value is None:
+            return "null", None
+        if isinstance(value, Number):
+            return "number", str(value)
+        if isinstance(value, str):
+            return "string", value
+        if isinstance(value, bool):
+            return "boolean", "true" if value else "false"
+        if isinstance(value, dict):
+            return "object", render(value)
+        return "array", render(value)
+
+    def tokenize_docs(docs: pd.Series) -> pd.DataFrame:
+        """Tokenize a batch of record texts; a record parses only if it is one JSON object."""
+        parsed, keys = [], []
+        texts = {f: [] for f in fields}
+        kinds = {f: [] for f in fields}
+        for doc in docs:
+            obj = None
+            if doc is not None:
+                try:
+                    obj = json.loads(doc, parse_int=Number, parse_float=Number, parse_constant=reject_constant)
+                except ValueError:
+                    obj = None
+            if not isinstance(obj, dict):
+                parsed.append(False)
+                keys.append(None)
+                for f in fields:
+                    texts[f].append(None)
+                    kinds[f].append(None)
+                continue
+            parsed.append(True)
+            keys.append(list(obj.keys()))
+            for f in fields:
+                kind, text = kind_and_text(obj[f]) if f in obj else (None, None)
+                texts[f].append(text)
+                kinds[f].append(kind)
+        out = {"parsed": parsed, "keys": keys}
+        for f in fields:
+            out[f] = texts[f]
+            out[f"{f}__kind"] = kinds[f]
+        return pd.DataFrame(out)
 
-def _kind_and_text(value) -> tuple[str, str | None]:
-    if value is None:
-        return "null", None
-    if isinstance(value, _Number):
-        return "number", str(value)
-    if isinstance(value, str):
-        return "string", value
-    if isinstance(value, bool):
-        return "boolean", "true" if value else "false"
-    if isinstance(value, dict):
-        return "object", _render(value)
-    return "array", _render(value)
+    return tokenize_docs
 
 
 def tokenize_schema(fields: tuple[str, ...]) -> T.StructType:
@@ -59,49 +91,14 @@ def tokenize_schema(fields: tuple[str, ...]) -> T.StructType:
 
 
 def tokenize_docs(docs: pd.Series, fields: tuple[str, ...]) -> pd.DataFrame:
-    """Tokenize a batch of record texts; a record parses only if it is one JSON object."""
-    parsed, keys = [], []
-    texts = {f: [] for f in fields}
-    kinds = {f: [] for f in fields}
-    for doc in docs:
-        obj = None
-        if doc is not None:
-            try:
-                obj = json.loads(doc, parse_int=_Number, parse_float=_Number, parse_constant=_reject_constant)
-            except ValueError:
-                obj = None
-        if not isinstance(obj, dict):
-            parsed.append(False)
-            keys.append(None)
-            for f in fields:
-                texts[f].append(None)
-                kinds[f].append(None)
-            continue
-        parsed.append(True)
-        keys.append(list(obj.keys()))
-        for f in fields:
-            if f in obj:
-                kind, text = _kind_and_text(obj[f])
-            else:
-                kind, text = None, None
-            texts[f].append(text)
-            kinds[f].append(kind)
-    out = {"parsed": parsed, "keys": keys}
-    for f in fields:
-        out[f] = texts[f]
-        out[f"{f}__kind"] = kinds[f]
-    return pd.DataFrame(out)
+    """Tokenize a pandas batch of record texts (see ``tokenize``)."""
+    return _make_tokenizer(tuple(fields))(docs)
 
 
 def tokenize(doc: Column, fields: tuple[str, ...]) -> Column:
     """Column of ``tokenize_schema(fields)`` for a column of record texts."""
-    fields = tuple(fields)
-
-    @F.pandas_udf(tokenize_schema(fields))
-    def _tokenize(docs: pd.Series) -> pd.DataFrame:
-        return tokenize_docs(docs, fields)
-
-    return _tokenize(doc)
+    batch = _make_tokenizer(tuple(fields))
+    return F.pandas_udf(batch, tokenize_schema(tuple(fields)))(doc)
 
 
 # --- typing rules -----------------------------------------------------------------------------

@@ -218,3 +218,17 @@ def report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_dir(spark, "report-run")
     return report_plans.report_run(spark, TableStore(spark, f"{root}/tables"), read_docs(spark, data_dir, "rooms"),
                                    read_docs(spark, data_dir, "students"), root, "json")
+
+
+# --- SQL files --------------------------------------------------------------------------------
+
+from dormkit.sql import runner as sql_runner  # noqa: E402
+
+
+def sql_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sql_runner.sql_file_reports(spark, read_rooms(spark, data_dir), read_students(spark, data_dir))
+
+
+def arbitrary_sql_file(spark: SparkSession, data_dir: str,
+                       path: str = f"{sql_runner.SQL_DIR}/students_per_room_and_sex.sql") -> DataFrame:
+    return sql_runner.run_sql_file(spark, path, read_rooms(spark, data_dir), read_students(spark, data_dir))
