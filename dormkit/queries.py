@@ -232,3 +232,31 @@ def sql_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def arbitrary_sql_file(spark: SparkSession, data_dir: str,
                        path: str = f"{sql_runner.SQL_DIR}/students_per_room_and_sex.sql") -> DataFrame:
     return sql_runner.run_sql_file(spark, path, read_rooms(spark, data_dir), read_students(spark, data_dir))
+
+
+# --- streaming --------------------------------------------------------------------------------
+
+from dormkit.streaming import loader as stream_loader  # noqa: E402
+
+
+def _streamed(spark: SparkSession, data_dir: str):
+    store = TableStore(spark, scratch_dir(spark, "stream"))
+    store.seed(read_rooms(spark, data_dir), read_students(spark, data_dir))
+    files = stream_loader.run_append_stream(spark, store, data_dir, "room_docs.parquet", "student_docs.parquet")
+    return store, files
+
+
+def stream_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streamed(spark, data_dir)[1]
+
+
+def stream_room_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, _ = _streamed(spark, data_dir)
+    stream_loader.run_room_stats_stream(spark, store)
+    return stream_loader.current_occupancy(spark, store)
+
+
+def stream_mixed_sex_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, _ = _streamed(spark, data_dir)
+    stream_loader.run_room_stats_stream(spark, store)
+    return stream_loader.current_mixed_sex_rooms(spark, store)

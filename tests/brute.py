@@ -126,14 +126,21 @@ def stem(path):
     return last[:-5] if last.endswith(".json") else last
 
 
-def sequential_load(data_dir, start_rooms=None, start_students=None, append_mode=False):
+def sequential_load(data_dir, start_rooms=None, start_students=None, append_mode=False, interleave=False):
     """Walk files in load order; return (file rows, rooms, students, rejected reasons)."""
     tables = {"rooms": dict(start_rooms or {}), "students": dict(start_students or {})}
     accepted_paths = {"rooms": set(), "students": set()}
     file_rows, rejected = [], []
-    for target in ("rooms", "students"):
-        _, files = records(data_dir, target)
-        for key in sorted(files, key=lambda k: (k[1], k[0])):
+    feeds = {t: records(data_dir, t)[1] for t in ("rooms", "students")}
+    rank = {"rooms": 0, "students": 1}
+    order = [(t, k) for t in ("rooms", "students") for k in feeds[t]]
+    if interleave:
+        order.sort(key=lambda tk: (tk[1][1], rank[tk[0]], tk[1][0]))
+    else:
+        order.sort(key=lambda tk: (rank[tk[0]], tk[1][1], tk[1][0]))
+    if True:
+        for target, key in order:
+            files = feeds[target]
             recs = sorted(files[key], key=lambda r: r["line_no"])
             table = tables[target]
             reasons, bad = set(), 0
