@@ -63,29 +63,39 @@ def running_max_plus(df: DataFrame, order: str, add: str, floor: str, start: int
     Used for the largest id of a table as files are appended: an explicit-id file raises it to its
     largest id, a file numbered serially adds its record count.
     """
+    return running_max_plus_many(df, order, [(add, floor, name)], start, num_partitions)
+
+
+def running_max_plus_many(df: DataFrame, order: str, registers: list[tuple[str, str, str]], start: int,
+                          num_partitions: int | None = None) -> DataFrame:
+    """Several ``running_max_plus`` registers ``(add, floor, name)`` computed in one pass."""
     n = num_partitions or _default_partitions(df)
     neg_inf = F.lit(-(2 ** 62)).cast("long")
     w = Window.partitionBy("_part").orderBy(order)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    local = (df.repartitionByRange(n, F.col(order))
-             .withColumn("_part", F.spark_partition_id())
-             .withColumn("_a", F.coalesce(F.col(add).cast("long"), F.lit(0).cast("long")))
-             .withColumn("_s", F.sum("_a").over(upto))
-             .withColumn("_g", F.coalesce(F.col(floor).cast("long"), neg_inf) - F.col("_s"))
-             .withColumn("_m", F.max("_g").over(upto)))
+    local = df.repartitionByRange(n, F.col(order)).withColumn("_part", F.spark_partition_id())
+    temp = ["_part"]
+    for i, (add, floor, _) in enumerate(registers):
+        a, s_, g, m = f"_a{i}", f"_s{i}", f"_g{i}", f"_m{i}"
+        local = (local.withColumn(a, F.coalesce(F.col(add).cast("long"), F.lit(0).cast("long")))
+                 .withColumn(s_, F.sum(a).over(upto))
+                 .withColumn(g, F.coalesce(F.col(floor).cast("long"), neg_inf) - F.col(s_))
+                 .withColumn(m, F.max(g).over(upto))
+                 .withColumn(f"_mp{i}", F.coalesce(F.lag(m).over(w), neg_inf)))
+        temp += [a, s_, g, m, f"_mp{i}"]
     local = local.checkpoint(eager=True)
-    parts = local.groupBy("_part").agg(F.sum("_a").alias("_tot"), F.max("_g").alias("_loc"))
+    parts = local.groupBy("_part").agg(*[c for i in range(len(registers))
+                                         for c in (F.sum(f"_a{i}").alias(f"_tot{i}"), F.max(f"_g{i}").alias(f"_loc{i}"))])
     # Partition table: at most ``n`` rows, so the window and the broadcast are bounded.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumn("_s_in", F.coalesce(F.sum("_tot").over(before), F.lit(0).cast("long")))
-    parts = parts.withColumn("_m_in", F.coalesce(F.max(F.col("_loc") - F.col("_s_in")).over(before), neg_inf))
-    joined = local.join(F.broadcast(parts.select("_part", "_s_in", "_m_in")), "_part")
-    # Register after this row: S + max(start, M); before it: subtract this row's step.
-    s_incl = F.col("_s_in") + F.col("_s")
-    m_incl = F.greatest(F.col("_m_in"), F.col("_m") - F.col("_s_in"))
-    s_excl = s_incl - F.col("_a")
-    # Max over rows strictly before: recompute from the inclusive one by excluding this row's term.
-    m_excl = F.greatest(F.col("_m_in"), F.col("_m_prev") - F.col("_s_in"))
-    joined = joined.withColumn("_m_prev", F.coalesce(F.lag("_m").over(w), neg_inf))
-    value = s_excl + F.greatest(F.lit(start).cast("long"), m_excl)
-    return joined.withColumn(name, value).drop("_part", "_a", "_s", "_g", "_m", "_m_prev", "_s_in", "_m_in")
+    for i in range(len(registers)):
+        parts = parts.withColumn(f"_si{i}", F.coalesce(F.sum(f"_tot{i}").over(before), F.lit(0).cast("long")))
+        parts = parts.withColumn(f"_mi{i}", F.coalesce(F.max(F.col(f"_loc{i}") - F.col(f"_si{i}")).over(before), neg_inf))
+    incoming = ["_part"] + [c for i in range(len(registers)) for c in (f"_si{i}", f"_mi{i}")]
+    joined = local.join(F.broadcast(parts.select(*incoming)), "_part")
+    for i, (_, _, name) in enumerate(registers):
+        # Register before this row: S(prev) + max(start, max over earlier rows of floor - S).
+        s_excl = F.col(f"_si{i}") + F.col(f"_s{i}") - F.col(f"_a{i}")
+        m_excl = F.greatest(F.col(f"_mi{i}"), F.col(f"_mp{i}") - F.col(f"_si{i}"))
+        joined = joined.withColumn(name, s_excl + F.greatest(F.lit(start).cast("long"), m_excl))
+    return joined.drop(*temp, *incoming[1:])

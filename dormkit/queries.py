@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dormkit.operators import constraints, quantiles, reports
-from dormkit.sources.tables import read_rooms, read_students
+from dormkit.operators import validation as v
+from dormkit.plans import loads
+from dormkit.plans import reports as report_plans
+from dormkit.session import scratch_dir
+from dormkit.sources.store import TableStore
+from dormkit.sources.tables import ROOMS, STUDENTS, read_docs, read_rooms, read_students
+from dormkit.sql import runner as sql_runner
+from dormkit.streaming import loader as stream_loader
 
 
 def student_ages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +74,6 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- landed records ---------------------------------------------------------------------------
 
-from dormkit.operators import validation as v  # noqa: E402
-from dormkit.sources.tables import ROOMS, STUDENTS, read_docs  # noqa: E402
 
 
 def _parsed(spark: SparkSession, data_dir: str, spec, reuse: bool = False) -> DataFrame:
@@ -154,9 +159,6 @@ def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- loads ------------------------------------------------------------------------------------
 
-from dormkit.plans import loads  # noqa: E402
-from dormkit.session import scratch_dir  # noqa: E402
-from dormkit.sources.store import TableStore  # noqa: E402
 
 
 def _full_refresh(spark: SparkSession, data_dir: str):
@@ -201,7 +203,6 @@ def resumable_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- exports and the whole run ----------------------------------------------------------------
 
-from dormkit.plans import reports as report_plans  # noqa: E402
 
 
 def report_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +223,6 @@ def report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- SQL files --------------------------------------------------------------------------------
 
-from dormkit.sql import runner as sql_runner  # noqa: E402
 
 
 def sql_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +236,6 @@ def arbitrary_sql_file(spark: SparkSession, data_dir: str,
 
 # --- streaming --------------------------------------------------------------------------------
 
-from dormkit.streaming import loader as stream_loader  # noqa: E402
 
 
 def _streamed(spark: SparkSession, data_dir: str):

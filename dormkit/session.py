@@ -7,7 +7,6 @@ A directory is only invented when the session has none and runs in local mode.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -73,7 +72,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def is_local_fs(path: str) -> bool:
-    return "://" not in path or path.startswith("file:") or os.path.isabs(path)
