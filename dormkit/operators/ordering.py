@@ -24,14 +24,16 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
                   num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based rank of each row in ``order`` (which must be a total order).
 
-    The range-partitioned, locally numbered rows are checkpointed, so the partition counts and
-    the rows they shift are read from the same materialised data even if executors are lost.
+    Rows are sorted within range partitions and numbered as they stream past, so a single shuffle
+    does the work. The numbered rows are checkpointed: the partition counts and the rows they
+    shift are read from the same materialised data even if executors are lost.
     """
     n = num_partitions or _default_partitions(df)
-    local = (df.repartitionByRange(n, *order)
-             .withColumn("_part", F.spark_partition_id())
-             .withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))))
-    local = local.checkpoint(eager=True)
+    # The id holds the partition number above bit 33 and the row's place in the partition below it.
+    numbered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                .withColumn("_seq", F.monotonically_increasing_id()).checkpoint(eager=True))
+    local = (numbered.withColumn("_part", F.shiftright("_seq", 33))
+             .withColumn("_local", F.col("_seq").bitwiseAND(F.lit((1 << 33) - 1)) + 1).drop("_seq"))
     # One row per partition: at most ``n`` rows, so broadcasting it is bounded by construction.
     offsets = (local.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
                .withColumn("_offset", F.coalesce(
