@@ -3,7 +3,8 @@
 Lines, paragraphs and whole texts are normalised to lower-case words and compared with each template by
 the Dice coefficient of their word bigrams, 2 * shared / (own + template's). A coefficient of t
 needs sizes within a factor of (2 - t) / t of each other, so most templates are ruled out by size
-alone, without changing the result.
+alone, and most passages because they hold none of the templates' telling words. Neither changes the
+result.
 """
 
 from __future__ import annotations
@@ -61,7 +62,8 @@ PARAGRAPHS = {
 }
 
 # Words too common in any text to tell a license by; used as anchors last.
-EVERYDAY = {"under", "the", "this", "that", "with", "from", "work", "and", "not", "you", "for", "are", "any", "all", "can"}
+EVERYDAY = {"a", "all", "and", "any", "are", "at", "by", "can", "for", "from", "in", "is", "it", "not", "of", "or", "that", "the",
+            "this", "to", "under", "with", "work", "you"}
 
 
 def templates() -> list[tuple[str, str]]:
@@ -110,11 +112,15 @@ def find_licenses(docs: DataFrame, min_dice: float = MIN_DICE) -> DataFrame:
     least, most = min(len(b) for _, b in known) / factor, max(len(b) for _, b in known) * factor
     literal = F.array(*[F.struct(F.lit(s).alias("license"), F.lit(len(b)).alias("size"),
                                  F.array(*map(F.lit, b)).alias("bigrams")) for s, b in known])
-    anchors = rf"(?i)\b(?:{'|'.join(anchor_words(min_dice))})\b"
+    anchors = F.array(*map(F.lit, anchor_words(min_dice)))
+
+    def telling(passage: Column) -> Column:
+        return F.arrays_overlap(F.split(F.lower(passage), "[^a-z0-9]+"), anchors)
+
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     # A passage of n bigrams has at least 2 n + 1 characters, and repeats only make it longer.
     passages = F.array_distinct(F.concat(F.split(text, r"\r?\n"), F.split(text, r"\n\s*\n"), F.array(text)))
-    passages = F.filter(passages, lambda p: (F.length(p) > 2 * least) & p.rlike(anchors))
+    passages = F.filter(passages, lambda p: (F.length(p) > 2 * least) & telling(p))
     counted = F.transform(passages, lambda p: F.struct(p.alias("passage"), _passage_bigrams(p).alias("bigrams")))
     counted = F.filter(counted, lambda p: F.size(p["bigrams"]).between(least, most))
 
@@ -132,7 +138,7 @@ def find_licenses(docs: DataFrame, min_dice: float = MIN_DICE) -> DataFrame:
         lambda acc, h: F.when(F.exists(acc, lambda a: a["license"] == h["license"]), acc).otherwise(F.concat(
             acc, F.array(F.struct(h["license"].alias("license"), (-h["minus"]).alias("dice"), h["passage"].alias("passage"))))))
     none = F.array().cast("array<struct<license:string,dice:double,passage:string>>")
-    return docs.withColumn("licenses", F.when(text.rlike(anchors), first_of_each).otherwise(none))
+    return docs.withColumn("licenses", F.when(telling(text), first_of_each).otherwise(none))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
