@@ -32,7 +32,7 @@ SPACE = "▁"  # how pieces write a space
 SHARPNESS = 1.0
 SEED = 31_337
 # Text handled at once.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 @lru_cache(maxsize=4)

@@ -45,7 +45,7 @@ def words_of(text: str | None) -> set[bytes]:
     return words.union([w[:4] + b"*" for w in words if len(w) > 4], [w[:6] + b"*" for w in words if len(w) > 6])
 
 
-def fit(known: list[set[bytes]], unlabelled: list[set[bytes]], prior: float) -> dict[bytes, float]:
+def fit(known: list[str | None], unlabelled: list[str | None], prior: float) -> dict[bytes, float]:
     """Weights of a logistic word model by the non-negative risk; the key ``b""`` is the intercept.
 
     Features are the words most over-represented among toxic texts, by a two-proportion z score, that
@@ -53,8 +53,8 @@ def fit(known: list[set[bytes]], unlabelled: list[set[bytes]], prior: float) ->
     """
     def counts(texts):
         seen: dict[bytes, int] = {}
-        for words in texts:
-            for word in words:
+        for text in texts:
+            for word in words_of(text):
                 seen[word] = seen.get(word, 0) + 1
         return seen
 
@@ -74,8 +74,8 @@ def fit(known: list[set[bytes]], unlabelled: list[set[bytes]], prior: float) ->
     def matrix(texts):
         out = np.zeros((len(texts), len(chosen) + 1), dtype=np.float32)
         out[:, -1] = 1
-        for row, words in enumerate(texts):
-            out[row, [place[w] for w in words & place.keys()]] = 1
+        for row, text in enumerate(texts):  # split again: the word sets of all texts would not fit beside the JVM
+            out[row, [place[w] for w in words_of(text) & place.keys()]] = 1
         return out
 
     x_known, x_rest = matrix(known), matrix(unlabelled)
@@ -121,7 +121,7 @@ def train(docs: DataFrame, labels: DataFrame, models: int = MODELS) -> list[dict
     def run(group: pd.DataFrame) -> pd.DataFrame:
         # Exact copies would count as many independent examples.
         group = group.drop_duplicates(["known", "text"]).sort_values(["doc_id", "known"])
-        texts = {k: [words_of(t) for t in group["text"][group["known"] == k]] for k in (True, False)}
+        texts = {k: group["text"][group["known"] == k].tolist() for k in (True, False)}
         weights = fit(texts[True], texts[False], prior) if texts[True] else {}
         return pd.DataFrame({"model": group["model"].iloc[0], "word": list(weights), "weight": list(weights.values())})
 
