@@ -121,7 +121,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         return F.transform(found, lambda s: F.struct(
             s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(KINDS[rank]).alias("kind")))
 
-    shaped = [spans(F.filter(_located(text, pattern, group), lambda s, least=least: F.length(s["value"]) >= least), rank)
+    def long_enough(least: int):
+        return lambda s: F.length(s["value"]) >= least
+
+    shaped = [spans(F.filter(_located(text, pattern, group), long_enough(least)), rank)
               for rank, (_, pattern, group, least) in enumerate(SHAPES)]
     docs = docs.withColumn("secrets", F.concat(*shaped))
     known = F.col("secrets")
