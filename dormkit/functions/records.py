@@ -35,6 +35,9 @@ def _make_tokenizer(fields: tuple[str, ...]):
             return "[" + ",".join(render(v) for v in value) + "]"
         return json.dumps(value, ensure_ascii=False)
 
+    def whole(text):
+        return text if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
     def kind_and_text(value):
         if value is None:
             return "null", None
@@ -49,7 +52,11 @@ def _make_tokenizer(fields: tuple[str, ...]):
         return "array", render(value)
 
     def tokenize_docs(docs: pd.Series) -> pd.DataFrame:
-        """Tokenize a batch of record texts; a record parses only if it is one JSON object."""
+        """Tokenize a batch of record texts; a record parses only if it is one JSON object.
+
+        Objects nested too deeply for the parser count as malformed. Half of a surrogate pair, which
+        JSON can escape but no text can hold, becomes the replacement character.
+        """
         parsed, keys = [], []
         texts = {f: [] for f in fields}
         kinds = {f: [] for f in fields}
@@ -58,7 +65,8 @@ def _make_tokenizer(fields: tuple[str, ...]):
             if doc is not None:
                 try:
                     obj = json.loads(doc, parse_int=Number, parse_float=Number, parse_constant=reject_constant)
-                except ValueError:
+                    found = {f: kind_and_text(obj[f]) for f in fields if f in obj} if isinstance(obj, dict) else {}
+                except (ValueError, RecursionError):
                     obj = None
             if not isinstance(obj, dict):
                 parsed.append(False)
@@ -68,10 +76,10 @@ def _make_tokenizer(fields: tuple[str, ...]):
                     kinds[f].append(None)
                 continue
             parsed.append(True)
-            keys.append(list(obj.keys()))
+            keys.append([whole(k) for k in obj])
             for f in fields:
-                kind, text = kind_and_text(obj[f]) if f in obj else (None, None)
-                texts[f].append(text)
+                kind, text = found.get(f, (None, None))
+                texts[f].append(None if text is None else whole(text))
                 kinds[f].append(kind)
         out = {"parsed": parsed, "keys": keys}
         for f in fields:
@@ -90,11 +98,6 @@ def tokenize_schema(fields: tuple[str, ...]) -> T.StructType:
     return T.StructType(cols)
 
 
-def tokenize_docs(docs: pd.Series, fields: tuple[str, ...]) -> pd.DataFrame:
-    """Tokenize a pandas batch of record texts (see ``tokenize``)."""
-    return _make_tokenizer(tuple(fields))(docs)
-
-
 def tokenize(doc: Column, fields: tuple[str, ...]) -> Column:
     """Column of ``tokenize_schema(fields)`` for a column of record texts."""
     batch = _make_tokenizer(tuple(fields))

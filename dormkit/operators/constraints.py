@@ -28,18 +28,19 @@ def _tag(df: DataFrame, target: str, rule: str, column: str) -> DataFrame:
 def primary_key_violations(table: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows whose key is null or shared with another row (every sharer is listed)."""
     key = spec.primary_key
-    shared = table.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(key)
-    offenders = table.filter(F.col(key).isNull()).unionByName(table.join(shared, key, "left_semi"))
-    return _tag(offenders.select(F.col(key).alias("id")), spec.name, "primary_key", key)
+    bad = table.groupBy(F.col(key).alias("_bad")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1 OR _bad IS NULL").select("_bad")
+    offenders = table.select(F.col(key).alias("id")).join(bad, F.col("id").eqNullSafe(F.col("_bad")), "left_semi")
+    return _tag(offenders, spec.name, "primary_key", key)
 
 
-def not_null_violations(table: DataFrame, spec: TableSpec) -> DataFrame:
-    parts = [_tag(table.filter(F.col(c).isNull()).select(F.col(spec.primary_key).alias("id")), spec.name, "not_null", c)
-             for c in spec.required if c != spec.primary_key]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def value_violations(table: DataFrame, spec: TableSpec) -> DataFrame:
+    """Missing required values and over-long names, from one pass over the table."""
+    broken = [F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column")))
+              for c in spec.required if c != spec.primary_key]
+    broken += [F.when(name_too_long(F.col(c), limit), F.struct(F.lit("length").alias("rule"), F.lit(c).alias("column")))
+               for c, limit in spec.length_limits.items()]
+    rows = table.select(F.col(spec.primary_key).alias("id"), F.explode(F.array_compact(F.array(*broken))).alias("b"))
+    return rows.select(F.lit(spec.name).alias("target"), "b.rule", F.col("id").cast("long").alias("id"), "b.column")
 
 
 def foreign_key_violations(children: DataFrame, parents: DataFrame, child_col: str = "room",
@@ -55,23 +56,13 @@ def foreign_key_violations(children: DataFrame, parents: DataFrame, child_col: s
     return _tag(offenders, target, "foreign_key", child_col)
 
 
-def length_violations(table: DataFrame, spec: TableSpec) -> DataFrame:
-    parts = [_tag(table.filter(name_too_long(F.col(c), limit)), spec.name, "length", c)
-             for c, limit in spec.length_limits.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def stored_constraint_violations(rooms: DataFrame, students: DataFrame) -> DataFrame:
     """Every broken rule of the stored tables: keys, required columns, room reference, name length."""
     return (primary_key_violations(rooms, ROOMS)
             .unionByName(primary_key_violations(students, STUDENTS))
-            .unionByName(not_null_violations(students, STUDENTS))
             .unionByName(foreign_key_violations(students, rooms))
-            .unionByName(length_violations(rooms, ROOMS))
-            .unionByName(length_violations(students, STUDENTS)))
+            .unionByName(value_violations(rooms, ROOMS))
+            .unionByName(value_violations(students, STUDENTS)))
 
 
 # Reference SQL (DuckDB dialect) for the stored-table checks, over tables registered by name.

@@ -51,53 +51,37 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "position") ->
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def running_max_plus(df: DataFrame, order: str, add: str, floor: str, start: int,
-                     name: str = "before", num_partitions: int | None = None) -> DataFrame:
-    """Value of a running register just *before* each row, in ``order``.
+def running_max_plus(df: DataFrame, order: str, add: str, floor: str, start: int, name: str = "before",
+                     num_partitions: int | None = None) -> DataFrame:
+    """Value of a running register just *before* each row, in ``order``, as a decimal.
 
-    The register starts at ``start`` and each row applies ``x -> max(x + add, floor)`` (a null
-    ``floor`` means no floor). Composition of such steps is associative, so the scan runs as a
-    distributed prefix computation: rows are range-partitioned on ``order``, each partition
-    computes its local cumulative sum of ``add`` and cumulative maximum of ``floor - sum``, and
-    partitions are shifted by the combined totals of the partitions before them (one row per
-    partition, broadcast).
+    The register starts at ``start`` and each row applies ``x -> max(x + add, floor)`` (a null ``add`` adds
+    nothing, a null ``floor`` means no floor). Such steps compose associatively, so rows are range-partitioned
+    on ``order``, each partition computes its own cumulative sum and maximum of ``floor - sum``, and is
+    shifted by the combined totals of the partitions before it (one row per partition, broadcast).
 
-    Used for the largest id of a table as files are appended: an explicit-id file raises it to its
-    largest id, a file numbered serially adds its record count.
+    Used for the largest id of a table as files are appended: a file with ids raises it to its largest one,
+    a file numbered serially adds its record count.
     """
-    return running_max_plus_many(df, order, [(add, floor, name)], start, num_partitions)
-
-
-def running_max_plus_many(df: DataFrame, order: str, registers: list[tuple[str, str, str]], start: int,
-                          num_partitions: int | None = None) -> DataFrame:
-    """Several ``running_max_plus`` registers ``(add, floor, name)`` computed in one pass."""
+    number = "decimal(38,0)"
+    lowest = F.lit(f"-{10**30}").cast(number)
     n = num_partitions or _default_partitions(df)
-    neg_inf = F.lit(-(2 ** 62)).cast("long")
     w = Window.partitionBy("_part").orderBy(order)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    local = df.repartitionByRange(n, F.col(order)).withColumn("_part", F.spark_partition_id())
-    temp = ["_part"]
-    for i, (add, floor, _) in enumerate(registers):
-        a, s_, g, m = f"_a{i}", f"_s{i}", f"_g{i}", f"_m{i}"
-        local = (local.withColumn(a, F.coalesce(F.col(add).cast("long"), F.lit(0).cast("long")))
-                 .withColumn(s_, F.sum(a).over(upto))
-                 .withColumn(g, F.coalesce(F.col(floor).cast("long"), neg_inf) - F.col(s_))
-                 .withColumn(m, F.max(g).over(upto))
-                 .withColumn(f"_mp{i}", F.coalesce(F.lag(m).over(w), neg_inf)))
-        temp += [a, s_, g, m, f"_mp{i}"]
+    local = (df.repartitionByRange(n, F.col(order)).withColumn("_part", F.spark_partition_id())
+             .withColumn("_add", F.coalesce(F.col(add).cast("decimal(20,0)"), F.lit(0)))
+             .withColumn("_sum", F.sum("_add").over(upto).cast(number))
+             .withColumn("_over", F.coalesce((F.col(floor).cast(number) - F.col("_sum")).cast(number), lowest))
+             .withColumn("_most", F.coalesce(
+                 F.max("_over").over(w.rowsBetween(Window.unboundedPreceding, -1)), lowest)))
     local = local.checkpoint(eager=True)
-    parts = local.groupBy("_part").agg(*[c for i in range(len(registers))
-                                         for c in (F.sum(f"_a{i}").alias(f"_tot{i}"), F.max(f"_g{i}").alias(f"_loc{i}"))])
     # Partition table: at most ``n`` rows, so the window and the broadcast are bounded.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    for i in range(len(registers)):
-        parts = parts.withColumn(f"_si{i}", F.coalesce(F.sum(f"_tot{i}").over(before), F.lit(0).cast("long")))
-        parts = parts.withColumn(f"_mi{i}", F.coalesce(F.max(F.col(f"_loc{i}") - F.col(f"_si{i}")).over(before), neg_inf))
-    incoming = ["_part"] + [c for i in range(len(registers)) for c in (f"_si{i}", f"_mi{i}")]
-    joined = local.join(F.broadcast(parts.select(*incoming)), "_part")
-    for i, (_, _, name) in enumerate(registers):
-        # Register before this row: S(prev) + max(start, max over earlier rows of floor - S).
-        s_excl = F.col(f"_si{i}") + F.col(f"_s{i}") - F.col(f"_a{i}")
-        m_excl = F.greatest(F.col(f"_mi{i}"), F.col(f"_mp{i}") - F.col(f"_si{i}"))
-        joined = joined.withColumn(name, s_excl + F.greatest(F.lit(start).cast("long"), m_excl))
-    return joined.drop(*temp, *incoming[1:])
+    parts = (local.groupBy("_part").agg(F.sum("_add").cast(number).alias("_total"), F.max("_over").alias("_peak"))
+             .withColumn("_ahead", F.coalesce(F.sum("_total").over(before).cast(number), F.lit(0).cast(number)))
+             .withColumn("_high", F.coalesce(F.max((F.col("_peak") - F.col("_ahead")).cast(number)).over(before), lowest)))
+    joined = local.join(F.broadcast(parts.select("_part", "_ahead", "_high")), "_part")
+    # Register before this row: S(prev) + max(start, max over earlier rows of floor - S).
+    most = F.greatest(F.lit(start).cast(number), F.col("_high"), (F.col("_most") - F.col("_ahead")).cast(number))
+    value = F.col("_ahead") + F.col("_sum") - F.col("_add") + most
+    return joined.withColumn(name, value.cast(number)).drop("_part", "_add", "_sum", "_over", "_most", "_ahead", "_high")

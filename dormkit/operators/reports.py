@@ -137,7 +137,12 @@ def shared_room_aggregate(rooms: DataFrame, students: DataFrame, as_of: AsOf = N
 
 
 def four_reports(rooms: DataFrame, students: DataFrame, k: int = 5, as_of: AsOf = None) -> DataFrame:
-    """The four reports from one shared, checkpointed per-room aggregate, tagged by report.
+    """The four reports in one result, tagged by report (see ``reports_by_room``)."""
+    return reports_by_room(rooms, students, k, as_of).drop("room_id")
+
+
+def reports_by_room(rooms: DataFrame, students: DataFrame, k: int = 5, as_of: AsOf = None) -> DataFrame:
+    """The four reports from one shared, checkpointed per-room aggregate, each line with its ``room_id``.
 
     ``query1`` is occupancy, ``query2`` the youngest rooms, ``query3`` the widest age spread and
     ``query4`` the mixed-sex rooms.
@@ -151,14 +156,16 @@ def four_reports(rooms: DataFrame, students: DataFrame, k: int = 5, as_of: AsOf
                [F.col("spread_key").desc(), F.col("room_id").asc()], k)
     q4 = agg.filter(F.col("distinct_sex") == 2)
     null_long = F.lit(None).cast("long")
-    return (q1.select(F.lit("query1").alias("report"), F.col("position").cast("long").alias("position"),
-                      "name", F.col("students_amount").cast("long").alias("students_amount"))
-            .unionByName(q2.select(F.lit("query2").alias("report"), F.col("position").cast("long").alias("position"),
-                                   "name", null_long.alias("students_amount")))
-            .unionByName(q3.select(F.lit("query3").alias("report"), F.col("position").cast("long").alias("position"),
-                                   "name", null_long.alias("students_amount")))
-            .unionByName(q4.select(F.lit("query4").alias("report"), null_long.alias("position"),
-                                   "name", null_long.alias("students_amount"))))
+    lines = [
+        q1.select(F.lit("query1").alias("report"), "room_id", "position", "name", "students_amount"),
+        q2.select(F.lit("query2").alias("report"), "room_id", "position", "name", null_long.alias("students_amount")),
+        q3.select(F.lit("query3").alias("report"), "room_id", "position", "name", null_long.alias("students_amount")),
+        q4.select(F.lit("query4").alias("report"), "room_id", null_long.alias("position"), "name",
+                  null_long.alias("students_amount")),
+    ]
+    whole = lines[0].unionByName(lines[1]).unionByName(lines[2]).unionByName(lines[3])
+    return whole.select("report", "room_id", F.col("position").cast("long").alias("position"), "name",
+                        F.col("students_amount").cast("long").alias("students_amount"))
 
 
 # ---------------------------------------------------------------------------------------------

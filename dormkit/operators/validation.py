@@ -71,7 +71,8 @@ def parse_records(docs: DataFrame, spec: TableSpec) -> DataFrame:
     """
     fields = tuple(spec.columns)
     recs = distinct_records(docs).withColumn("_tok", tokenize(F.col("doc"), fields))
-    base = recs.select(*RECORD_KEY, "doc", "_tok.*")
+    # Stored before the per-file facts are drawn from it, so that every record is tokenized once.
+    base = recs.select(*RECORD_KEY, "doc", "_tok.*").checkpoint(eager=True)
     expected = F.array(*[F.lit(f) for f in fields])
     parsed = F.col("parsed")
     base = (base
@@ -254,16 +255,22 @@ def record_reasons(room_parsed: DataFrame, student_parsed: DataFrame, stored_roo
 
 
 def validation_summary(reasons: DataFrame) -> DataFrame:
-    """Records breaking each rule per target, with zero rows kept, and the target's total."""
-    rules = F.array(*[F.lit(r) for r in RULES])
-    per_target = reasons.groupBy("target").agg(
-        F.count(F.lit(1)).alias("total"),
-        *[F.sum(F.array_contains("reasons", r).cast("long")).alias(f"_n_{r}") for r in RULES])
-    rows = per_target.select("target", "total", F.explode(F.arrays_zip(
-        rules.alias("rule"), F.array(*[F.col(f"_n_{r}") for r in RULES]).alias("records"))).alias("z"))
-    out = rows.select("target", F.col("z.rule").alias("rule"), F.col("z.records").cast("long").alias("records"),
-                      F.col("total").cast("long").alias("total"))
-    return out.filter((F.col("target") == STUDENTS.name) | (F.col("rule") != "orphan"))
+    """Records breaking each rule per target, with the target's total; zeros included, also for an empty feed."""
+    lines = [(t, r) for t in (ROOMS.name, STUDENTS.name) for r in RULES if (t, r) != (ROOMS.name, "orphan")]
+    broken = reasons.select("target", F.explode("reasons").alias("rule")).groupBy("target", "rule").agg(
+        F.count(F.lit(1)).alias("records"))
+    totals = reasons.groupBy("target").agg(F.count(F.lit(1)).alias("total"))
+    return (reasons.sparkSession.createDataFrame(lines, "target string, rule string")
+            .join(broken, ["target", "rule"], "left").join(totals, "target", "left")
+            .select("target", "rule", F.coalesce("records", F.lit(0)).cast("long").alias("records"),
+                    F.coalesce("total", F.lit(0)).cast("long").alias("total")))
+
+
+def write_quarantine(reasons: DataFrame, path: str) -> DataFrame:
+    """Write valid records to ``path``/valid=true and quarantined ones to ``path``/valid=false; returns both."""
+    reasons.write.partitionBy("valid").parquet(path)
+    both = reasons.sparkSession.read.parquet(path).withColumn("valid", F.col("valid").cast("boolean"))
+    return both.select(reasons.columns)
 
 
 def landing_file_inventory(docs: DataFrame, target: str) -> DataFrame:

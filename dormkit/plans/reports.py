@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dormkit.operators.reports import REPORT_NAMES, four_reports
+from dormkit.operators.reports import REPORT_NAMES, four_reports, reports_by_room
 from dormkit.plans import loads
 from dormkit.sinks.documents import read_json_array, read_xml, write_json_array, write_xml
+from dormkit.sources.json_files import read_json_file
 from dormkit.sources.store import TableStore
 
 FORMATS = ("json", "xml")
@@ -25,14 +26,14 @@ def report_path(out_dir: str, report: str, fmt: str) -> str:
 
 
 def write_reports(reports: DataFrame, out_dir: str, fmt: str = "json") -> list[tuple[str, str]]:
-    """Write each report of a ``four_reports`` result; returns (report, path) pairs."""
+    """Write each report of a ``reports_by_room`` result; returns (report, path) pairs."""
     if fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt!r}; use one of {FORMATS}")
     written = []
     for report in REPORT_NAMES:
         rows = reports.filter(F.col("report") == report)
-        # query4 has no order of its own; room name then a stable tie-break keeps output repeatable.
-        order = [F.col("position")] if report != "query4" else [F.col("name").asc_nulls_first()]
+        # query4 has no positions. Room ids are distinct, so equal and null names spread over all parts.
+        order = [F.col("position" if report != "query4" else "room_id")]
         single = report in ("query2", "query3")  # top-k: at most k rows
         path = report_path(out_dir, report, fmt)
         writer = write_json_array if fmt == "json" else write_xml
@@ -56,7 +57,7 @@ def read_reports(spark: SparkSession, written: list[tuple[str, str]], fmt: str)
 
 def export_reports(spark: SparkSession, rooms: DataFrame, students: DataFrame, out_dir: str, fmt: str,
                    k: int = 5, as_of=None) -> DataFrame:
-    reports = four_reports(rooms, students, k, as_of).checkpoint(eager=True)
+    reports = reports_by_room(rooms, students, k, as_of).checkpoint(eager=True)
     return read_reports(spark, write_reports(reports, out_dir, fmt), fmt)
 
 
@@ -66,8 +67,20 @@ def report_run(spark: SparkSession, store: TableStore, room_docs: DataFrame, stu
     if fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt!r}; use one of {FORMATS}")
     _, result = loads.full_refresh_load(spark, store, room_docs, student_docs)
-    reports = four_reports(store.read("rooms"), store.read("students"), k, as_of).checkpoint(eager=True)
+    reports = reports_by_room(store.read("rooms"), store.read("students"), k, as_of).checkpoint(eager=True)
     written = write_reports(reports, out_dir, fmt)
     counts = {r["report"]: r["n"] for r in reports.groupBy("report").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = [(report, path, int(counts.get(report, 0))) for report, path in written]
     return spark.createDataFrame(rows, "report string, path string, rows long")
+
+
+def reports_from_files(spark: SparkSession, store: TableStore, rooms_path: str, students_path: str, layout: str,
+                       k: int = 5, as_of=None) -> DataFrame:
+    """Load ``rooms`` and then ``students`` from one JSON file each into fresh tables; the four reports over them.
+
+    ``layout`` is ``array`` or ``lines`` (see ``read_json_file``). No rows if either file is rejected.
+    """
+    files, _ = loads.full_refresh_load(spark, store, read_json_file(spark, rooms_path, "rooms", layout),
+                                       read_json_file(spark, students_path, "students", layout))
+    reports = four_reports(store.read("rooms"), store.read("students"), k, as_of)
+    return reports if files.filter(~F.col("accepted")).isEmpty() else reports.limit(0)

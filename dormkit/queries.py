@@ -15,7 +15,7 @@ from dormkit.plans import loads
 from dormkit.plans import reports as report_plans
 from dormkit.session import scratch_dir
 from dormkit.sources.store import TableStore
-from dormkit.sources.tables import ROOMS, STUDENTS, read_docs, read_rooms, read_students
+from dormkit.sources.tables import ROOMS, STUDENTS, read_docs, read_rooms, read_students, table_path
 from dormkit.sql import runner as sql_runner
 from dormkit.streaming import loader as stream_loader
 
@@ -145,7 +145,7 @@ def _reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _reasons(spark, data_dir)
+    return v.write_quarantine(_reasons(spark, data_dir), scratch_dir(spark, "quarantine"))
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,6 +193,11 @@ def incremental_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return files
 
 
+def weekly_append_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark, scratch_dir(spark, "weekly"))
+    return loads.weekly_append_loads(spark, store, read_docs(spark, data_dir, "rooms"), read_docs(spark, data_dir, "students"))
+
+
 def resumable_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the load, stops it after its first commit unit, then resumes it to the end."""
     store = TableStore(spark, scratch_dir(spark, "resumable"))
@@ -240,8 +245,8 @@ def arbitrary_sql_file(spark: SparkSession, data_dir: str,
 
 def _streamed(spark: SparkSession, data_dir: str):
     store = TableStore(spark, scratch_dir(spark, "stream"))
-    store.seed(read_rooms(spark, data_dir), read_students(spark, data_dir))
-    files = stream_loader.run_append_stream(spark, store, data_dir, "room_docs.parquet", "student_docs.parquet")
+    stream_loader.seed_stream(store, read_rooms(spark, data_dir), read_students(spark, data_dir))
+    files = stream_loader.run_append_stream(spark, store, table_path(data_dir, "room_docs"), table_path(data_dir, "student_docs"))
     return store, files
 
 
@@ -250,12 +255,8 @@ def stream_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_room_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, _ = _streamed(spark, data_dir)
-    stream_loader.run_room_stats_stream(spark, store)
-    return stream_loader.current_occupancy(spark, store)
+    return stream_loader.current_occupancy(spark, _streamed(spark, data_dir)[0])
 
 
 def stream_mixed_sex_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, _ = _streamed(spark, data_dir)
-    stream_loader.run_room_stats_stream(spark, store)
-    return stream_loader.current_mixed_sex_rooms(spark, store)
+    return stream_loader.current_mixed_sex_rooms(spark, _streamed(spark, data_dir)[0])

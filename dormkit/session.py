@@ -31,6 +31,8 @@ def build_session(app_name: str = "dormkit", master: str | None = None, shuffle_
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Checkpoints that no plan refers to any more are removed.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -63,12 +65,3 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder name below the checkpoint root for one run's staged tables."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/dormkit-{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path

@@ -69,9 +69,10 @@ def write_json_array(df: DataFrame, columns: list[str], order: list[Column], pat
 
 
 def xml_text(c: Column) -> Column:
-    """Text escaped for an XML element: ``&``, ``<`` and ``>``."""
-    return F.replace(F.replace(F.replace(c.cast("string"), F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")),
-                     F.lit(">"), F.lit("&gt;"))
+    """Text escaped for an XML element. Characters that XML 1.0 forbids become the replacement character."""
+    c = F.regexp_replace(c.cast("string"), r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]", "\ufffd")
+    return F.replace(F.replace(F.replace(F.replace(c.cast("string"), F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")),
+                     F.lit(">"), F.lit("&gt;")), F.lit("\r"), F.lit("&#13;"))
 
 
 def write_xml(df: DataFrame, columns: list[str], order: list[Column], path: str, root: str = "data",

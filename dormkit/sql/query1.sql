@@ -1,6 +1,8 @@
--- Rooms and the number of students in each, in room id order
-SELECT rooms.name, count(students.id) AS students_amount
-FROM rooms
-    JOIN students ON students.room = rooms.id
-GROUP BY rooms.id, rooms.name
-ORDER BY rooms.id;
+-- How many students live in each occupied room, by room id
+WITH occupied AS (
+    SELECT room, count(*) AS students_amount FROM students GROUP BY room
+)
+SELECT r.name, o.students_amount
+FROM occupied AS o
+    INNER JOIN rooms AS r ON r.id = o.room
+ORDER BY o.room;

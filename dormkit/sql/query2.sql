@@ -1,11 +1,11 @@
 -- The five rooms whose students have the lowest mean calendar age
-SELECT name
-FROM (
-    SELECT rooms.id, rooms.name,
-           CAST(sum(CAST(age_key(students.birthday) AS DECIMAL(20, 0))) AS DOUBLE) / count(*) AS mean_age_key
-    FROM rooms
-        JOIN students ON students.room = rooms.id
-    GROUP BY rooms.id, rooms.name
+WITH ages AS (
+    SELECT room, CAST(sum(CAST(age_key(birthday) AS DECIMAL(20, 0))) AS DOUBLE) / count(*) AS mean_key
+    FROM students
+    GROUP BY room
 )
-ORDER BY mean_age_key, id
+SELECT r.name
+FROM ages AS a
+    INNER JOIN rooms AS r ON r.id = a.room
+ORDER BY a.mean_key, a.room
 LIMIT 5;

@@ -1,11 +1,11 @@
 -- The five rooms with the largest gap between their students' calendar ages
-SELECT name
-FROM (
-    SELECT rooms.id, rooms.name,
-           max(age_key(students.birthday)) - min(age_key(students.birthday)) AS spread_key
-    FROM rooms
-        JOIN students ON students.room = rooms.id
-    GROUP BY rooms.id, rooms.name
+WITH spans AS (
+    SELECT room, max(age_key(birthday)) - min(age_key(birthday)) AS gap
+    FROM students
+    GROUP BY room
 )
-ORDER BY spread_key DESC, id
+SELECT r.name
+FROM spans AS s
+    INNER JOIN rooms AS r ON r.id = s.room
+ORDER BY s.gap DESC, s.room
 LIMIT 5;

@@ -1,6 +1,9 @@
--- Rooms whose students carry exactly two distinct values of sex
-SELECT rooms.name
-FROM rooms
-    JOIN students ON students.room = rooms.id
-GROUP BY rooms.id, rooms.name
-HAVING count(DISTINCT students.sex) = 2;
+-- Rooms in which exactly two different values of sex occur
+WITH kinds AS (
+    SELECT DISTINCT room, sex FROM students WHERE sex IS NOT NULL
+), paired AS (
+    SELECT room FROM kinds GROUP BY room HAVING count(*) = 2
+)
+SELECT r.name
+FROM rooms AS r
+    INNER JOIN paired AS p ON p.room = r.id;

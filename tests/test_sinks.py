@@ -5,7 +5,7 @@ import xml.etree.ElementTree as ET
 
 from pyspark.sql import functions as F
 
-from dormkit.operators.reports import four_reports
+from dormkit.operators.reports import reports_by_room
 from dormkit.plans.reports import read_reports, write_reports
 from dormkit.sinks.documents import write_json_array, write_xml
 from tests import golden
@@ -17,7 +17,7 @@ def _parts(path):
 
 def test_json_and_xml_round_trip(spark, tmp_dir):
     rooms, students = golden.frames(spark)
-    reports = four_reports(rooms, students, 5, golden.AS_OF).checkpoint(eager=True)
+    reports = reports_by_room(rooms, students, 5, golden.AS_OF).checkpoint(eager=True)
     expected = {(r["report"], r["position"], r["name"], r["students_amount"]) for r in reports.collect()
                 if r["report"] != "query4"}
     for fmt in ("json", "xml"):
