@@ -5,7 +5,7 @@ import pytest
 from dormkit.operators import validation as v
 from dormkit.plans import loads
 from dormkit.sources.store import TableStore
-from dormkit.sources.tables import ROOMS, STUDENTS, read_docs, read_rooms, read_students
+from dormkit.sources.tables import ROOMS, STUDENTS, read_docs
 from tests import brute
 
 
