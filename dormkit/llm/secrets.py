@@ -77,23 +77,26 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     strings shorter than the window.
     """
     weights = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 1)])
-    chars = F.regexp_extract_all(value, F.lit("(?s)."), F.lit(0))
-
-    def step(place: Column, start: Column, size: Column) -> Column:
-        """What one character adds to the sum, by its count in the window that holds it."""
-        char = F.get(chars, place - 1)
-        count = F.size(F.filter(F.slice(chars, start, size), lambda c: c == char))
-        return F.get(weights, count) - F.get(weights, count - 1)
-
     w = F.lit(window)
-    scored = F.aggregate(
-        F.sequence(F.lit(1), F.length(value)), F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("best")),
-        lambda acc, i: _scored(
-            acc, i,
-            acc["sum"] + step(i, F.greatest(i - w + 1, F.lit(1)), F.least(i, w))
-            - F.when(i > w, step(i - w, i - w, w)).otherwise(0.0), window),
-        lambda acc: acc["best"])
-    return F.when(F.length(value) >= window, scored).otherwise(0.0)
+
+    def best(chars: Column) -> Column:
+        def step(place: Column, start: Column, size: Column) -> Column:
+            """What one character adds to the sum, by its count in the window that holds it."""
+            near = F.slice(chars, start, size)
+            count = F.size(near) - F.size(F.array_remove(near, F.get(chars, place - 1)))
+            return F.get(weights, count) - F.get(weights, count - 1)
+
+        return F.aggregate(
+            F.sequence(F.lit(1), F.size(chars)), F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("best")),
+            lambda acc, i: _scored(
+                acc, i,
+                acc["sum"] + step(i, F.greatest(i - w + 1, F.lit(1)), F.least(i, w))
+                - F.when(i > w, step(i - w, i - w, w)).otherwise(0.0), window),
+            lambda acc: acc["best"])
+
+    # As the argument of a lambda, the characters are split once, not again for every place.
+    split = F.array(F.regexp_extract_all(value, F.lit("(?s)."), F.lit(0)))
+    return F.when(F.length(value) >= window, F.get(F.transform(split, best), F.lit(0))).otherwise(0.0)
 
 
 def _scored(acc: Column, place: Column, total: Column, window: int) -> Column:
