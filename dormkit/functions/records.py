@@ -104,6 +104,34 @@ def tokenize(doc: Column, fields: tuple[str, ...]) -> Column:
     return F.pandas_udf(batch, tokenize_schema(tuple(fields)))(doc)
 
 
+def _make_layout_reader():
+    """Build the batch function as a closure, for the same reason as the tokenizer."""
+    kinds = {str: "string", int: "number", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+
+    def reject_constant(name):
+        raise ValueError(f"not JSON: {name}")
+
+    def layout_of(doc):
+        try:
+            # Only the kind matters, so numbers of any size are read as zero.
+            obj = json.loads(doc, parse_int=lambda _: 0, parse_float=lambda _: 0, parse_constant=reject_constant)
+        except (TypeError, ValueError, RecursionError):
+            return None
+        if not isinstance(obj, dict):
+            return None
+        return sorted(f"{k}:{kinds[type(v)]}".encode("utf-16", "surrogatepass").decode("utf-16", "replace") for k, v in obj.items())
+
+    def read_layouts(docs: pd.Series) -> pd.Series:
+        return pd.Series([layout_of(doc) for doc in docs], dtype=object)
+
+    return read_layouts
+
+
+def layout(doc: Column) -> Column:
+    """Sorted ``key:kind`` of a record's top-level keys; null unless the text is one JSON object."""
+    return F.pandas_udf(_make_layout_reader(), T.ArrayType(T.StringType()))(doc)
+
+
 # --- typing rules -----------------------------------------------------------------------------
 
 # A JSON string holding a decimal number: optional sign, digits, optional fraction.

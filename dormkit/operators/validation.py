@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dormkit.functions.records import cut_name, integer_value, text_value, timestamp_value, tokenize
+from dormkit.functions.records import cut_name, integer_value, layout, text_value, timestamp_value, tokenize
 from dormkit.operators.constraints import name_too_long
 from dormkit.operators.ordering import with_position
 from dormkit.sources.tables import NAME_MAX_CHARS, ROOMS, STUDENTS, TableSpec
@@ -221,6 +221,18 @@ def serial_id_assignment(parsed: DataFrame, stored: DataFrame, target: str) -> D
             .select(F.lit(target).alias("target"), *RECORD_KEY, (F.col("base") + F.col("_pos")).alias("id")))
 
 
+def own_faults() -> list[Column]:
+    """The rules that a parsed record breaks whatever else is stored or landed, each null when kept."""
+    return [
+        F.when(~F.col("parsed"), F.lit("malformed")),
+        F.when(F.size("type_cols") > 0, F.lit("type")),
+        F.when(F.size("required_cols") > 0, F.lit("required")),
+        F.when(F.size("extra_keys") > 0, F.lit("unknown_key")),
+        F.when(F.col("name_length").isNotNull(), F.lit("length")),
+        F.when(~F.col("stem_ok"), F.lit("stem")),
+    ]
+
+
 def record_reasons(room_parsed: DataFrame, student_parsed: DataFrame, stored_rooms: DataFrame,
                    stored_students: DataFrame) -> DataFrame:
     """Every distinct record of both feeds with its sorted list of broken rules."""
@@ -236,16 +248,7 @@ def record_reasons(room_parsed: DataFrame, student_parsed: DataFrame, stored_roo
             df = df.join(orphan, RECORD_KEY, "left")
         else:
             df = df.withColumn("_orphan", F.lit(None).cast("boolean"))
-        flags = [
-            F.when(~F.col("parsed"), F.lit("malformed")),
-            F.when(F.size("type_cols") > 0, F.lit("type")),
-            F.when(F.size("required_cols") > 0, F.lit("required")),
-            F.when(F.size("extra_keys") > 0, F.lit("unknown_key")),
-            F.when(F.col("name_length").isNotNull(), F.lit("length")),
-            F.when(F.col("_dup"), F.lit("duplicate")),
-            F.when(F.col("_orphan"), F.lit("orphan")),
-            F.when(~F.col("stem_ok"), F.lit("stem")),
-        ]
+        flags = [*own_faults(), F.when(F.col("_dup"), F.lit("duplicate")), F.when(F.col("_orphan"), F.lit("orphan"))]
         rs = F.array_sort(F.array_distinct(F.array_compact(F.array(*flags))))
         return df.select(F.lit(target).alias("target"), *RECORD_KEY, "doc", (F.size(rs) == 0).alias("valid"),
                          rs.alias("reasons"))
@@ -287,3 +290,17 @@ def landing_file_inventory(docs: DataFrame, target: str) -> DataFrame:
         (F.col("rows") - F.col("records")).cast("long").alias("repeated_rows"),
         delivery.cast("int").alias("delivery"), path_date.alias("path_date"),
         F.datediff(F.to_date("arrived_at"), path_date).cast("int").alias("lag_days"))
+
+
+def record_layouts(docs: DataFrame, target: str) -> DataFrame:
+    """How many records and files of a feed use each layout (keys and kinds of value), and from when to when.
+
+    Malformed records share the null layout. Records are counted per file first, so that the layout
+    most senders use is folded before it is shuffled.
+    """
+    records = distinct_records(docs).select(*FILE_KEY, layout(F.col("doc")).alias("layout"))
+    per_file = records.groupBy("layout", *FILE_KEY).agg(F.count(F.lit(1)).alias("n"))
+    return per_file.groupBy("layout").agg(
+        F.sum("n").alias("records"), F.count(F.lit(1)).alias("files"), F.min("arrived_at").alias("first_arrived"),
+        F.max("arrived_at").alias("last_arrived")).select(
+        F.lit(target).alias("target"), "layout", "records", "files", "first_arrived", "last_arrived")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dormkit.operators import constraints, quantiles, reports
 from dormkit.operators import validation as v
-from dormkit.plans import loads
+from dormkit.plans import corrections, loads
 from dormkit.plans import reports as report_plans
 from dormkit.session import scratch_dir
 from dormkit.sources.store import TableStore
@@ -157,6 +157,17 @@ def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         v.landing_file_inventory(read_docs(spark, data_dir, "students"), "students"))
 
 
+def record_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return v.record_layouts(read_docs(spark, data_dir, "rooms"), "rooms").unionByName(
+        v.record_layouts(read_docs(spark, data_dir, "students"), "students"))
+
+
+def student_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corrections.student_corrections(
+        read_rooms(spark, data_dir), read_students(spark, data_dir), _parsed(spark, data_dir, ROOMS, True),
+        _parsed(spark, data_dir, STUDENTS, True), scratch_dir(spark, "unsound-records"))
+
+
 # --- loads ------------------------------------------------------------------------------------
 
 
