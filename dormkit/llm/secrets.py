@@ -29,12 +29,20 @@ KINDS = (*(shape[0] for shape in SHAPES), ENTROPY_KIND)
 
 WINDOW = 20
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
-# Character classes of a candidate, first match wins: pattern of the whole string and the entropy
-# in bits from which a window of 20 characters counts as random. Other strings are never secrets.
+# A candidate that is not random as a whole may still hold a random run, as in a path or 'k=<key>'.
+RUN = r"[A-Za-z0-9]{20,}"
+# Character classes of a candidate or run, first match wins: pattern of the whole string and the entropy
+# in bits from which a window of 20 characters counts as random. The classes without a separator leave
+# ordinary long words and names below their thresholds. Joined words have more entropy than single ones,
+# so letters need more of it than letters with digits, unless their case changes as it does in no name.
 CLASSES = (
     (r"^[0-9]+$", None),
     (r"^[0-9a-fA-F]+$", 3.0),
     (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.8),
+    (r"^(?=.*[0-9])([a-z0-9]+|[A-Z0-9]+)$", 3.5),
+    (r"^(?=.*[A-Z][a-z][A-Z])[A-Za-z]+$", 3.7),
+    (r"^([a-z]+|[A-Z]+)$", 3.9),
+    (r"^[A-Za-z]+$", 4.1),
 )
 # Random-looking strings that are no secrets, matched against up to 24 characters before the
 # candidate and the candidate itself: checksums of page resources, embedded data, UUIDs, alphabets.
@@ -137,9 +145,17 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         seen = F.substring(text, before + 1, span["end"] - before)
         return seen.rlike("|".join(f"(?:{p})" for p in ALLOWED))
 
-    random = F.filter(_located(text, CANDIDATE), lambda s: (
-        ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-        & _looks_random(s["value"]) & ~allowed(s))
+    def random_parts(span: Column) -> Column:
+        """The whole candidate if it looks random, otherwise its runs that do."""
+        runs = F.transform(_located(span["value"], RUN), lambda r: F.struct(
+            (span["start"] + r["start"]).alias("start"), (span["start"] + r["end"]).alias("end"), r["value"].alias("value")))
+        broken = span["value"].rlike("[^A-Za-z0-9]")
+        return F.when(_looks_random(span["value"]), F.array(span)).otherwise(
+            F.filter(runs, lambda r: broken & _looks_random(r["value"])))
+
+    candidates = F.filter(_located(text, CANDIDATE), lambda s: (
+        ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))) & ~allowed(s))
+    random = F.flatten(F.transform(candidates, random_parts))
     return docs.withColumn("secrets", F.array_sort(F.concat(known, spans(random, len(SHAPES)))))
 
 
