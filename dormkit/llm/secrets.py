@@ -45,14 +45,15 @@ CLASSES = (
     (r"^[A-Za-z]+$", 4.1),
 )
 # Random-looking strings that are no secrets, matched against up to 24 characters before the
-# candidate and the candidate itself: checksums of page resources, embedded data, UUIDs, alphabets.
+# candidate and the candidate itself: checksums of page resources, embedded data, UUIDs.
 ALLOWED = (
     r"sha(256|384|512)-[A-Za-z0-9+/_=-]+$",
     r";base64,[A-Za-z0-9+/_=-]+$",
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"(?i)abcdefghijklm|0123456789abcdef|example",
 )
 CONTEXT = 24
+# Alphabets and placeholders, matched against the string that is scored and nothing around it.
+PLACEHOLDER = r"(?i)abcdefghijklm|0123456789abcdef|example"
 
 
 def _located(text: Column, pattern: str, group: int = 0) -> Column:
@@ -116,7 +117,8 @@ def _looks_random(value: Column) -> Column:
     threshold = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES):
         threshold = F.when(value.rlike(pattern), F.lit(bits).cast("double")).otherwise(threshold)
-    return F.coalesce(F.when(threshold.isNotNull(), window_entropy(value) >= threshold), F.lit(False))
+    scored = threshold.isNotNull() & ~value.rlike(PLACEHOLDER)
+    return F.coalesce(F.when(scored, window_entropy(value) >= threshold), F.lit(False))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
