@@ -3,7 +3,7 @@
 Known shapes are found by pattern. Other candidate strings are scored by the Shannon entropy of a
 window that slides over them, with a threshold for each character class. Moving the window by one
 place changes the count of two characters only, so the entropy is updated from those two counts.
-Strings that are known to look random without being secret are on an allow-list.
+Strings that are known to look random without being secret are left out.
 
 Everything runs row by row inside Spark, with no shuffle, on whole texts.
 """
@@ -44,14 +44,9 @@ CLASSES = (
     (r"^([a-z]+|[A-Z]+)$", 3.9),
     (r"^[A-Za-z]+$", 4.1),
 )
-# Random-looking strings that are no secrets, matched against up to 24 characters before the
-# candidate and the candidate itself: checksums of page resources, embedded data, UUIDs.
-ALLOWED = (
-    r"sha(256|384|512)-[A-Za-z0-9+/_=-]+$",
-    r";base64,[A-Za-z0-9+/_=-]+$",
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-)
-CONTEXT = 24
+# Random-looking strings that are no secrets: checksums of page resources, embedded data, UUIDs.
+HARMLESS = (r"sha(?:256|384|512)-[A-Za-z0-9+/_=-]+|;base64,[A-Za-z0-9+/_=-]+"
+            r"|(?<![0-9a-fA-F])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-fA-F])")
 # Alphabets and placeholders, matched against the string that is scored and nothing around it.
 PLACEHOLDER = r"(?i)abcdefghijklm|0123456789abcdef|example"
 
@@ -121,12 +116,25 @@ def _looks_random(value: Column) -> Column:
     return F.coalesce(F.when(scored, window_entropy(value) >= threshold), F.lit(False))
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with a space for each character inside ``spans``, so that all positions stay."""
+    cut = F.aggregate(
+        F.array_sort(spans), F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")),
+        lambda acc, s: F.struct(
+            F.greatest(acc["at"], s["end"]).alias("at"),
+            F.concat(acc["out"], F.array(
+                F.substring(text, acc["at"] + 1, s["start"] - acc["at"]),
+                F.repeat(F.lit(" "), s["end"] - F.greatest(acc["at"], s["start"])))).alias("out")),
+        lambda acc: F.concat(F.array_join(acc["out"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, cut).otherwise(text)
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with ``secrets``: an array of (start, rank, end, kind), by start, then kind.
 
     ``rank`` is the kind's place in ``KINDS``. Positions count code points of the whole ``text``.
-    An entropy span that overlaps a credential shape is left out, since its place is already
-    reported. Null and empty texts have no secrets; a column named ``secrets`` is replaced.
+    Credential shapes are cut out of the text before it is searched for random strings, so what
+    adjoins one is still found if it is as long as a window. Null and empty texts have no secrets; a column named ``secrets`` is replaced.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
 
@@ -142,11 +150,6 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("secrets", F.concat(*shaped))
     known = F.col("secrets")
 
-    def allowed(span: Column) -> Column:
-        before = F.greatest(span["start"] - CONTEXT, F.lit(0))
-        seen = F.substring(text, before + 1, span["end"] - before)
-        return seen.rlike("|".join(f"(?:{p})" for p in ALLOWED))
-
     def random_parts(span: Column) -> Column:
         """The whole candidate if it looks random, otherwise its runs that do."""
         runs = F.transform(_located(span["value"], RUN), lambda r: F.struct(
@@ -155,9 +158,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         return F.when(_looks_random(span["value"]), F.array(span)).otherwise(
             F.filter(runs, lambda r: broken & _looks_random(r["value"])))
 
-    candidates = F.filter(_located(text, CANDIDATE), lambda s: (
-        ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))) & ~allowed(s))
-    random = F.flatten(F.transform(candidates, random_parts))
+    harmless = _located(text, HARMLESS)
+    taken = F.concat(*[F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+                       for found in (known, harmless)])
+    # As the argument of a lambda, the remaining text is made once, not again for every use.
+    rest = F.array(_blanked(text, taken))
+    random = F.flatten(F.flatten(F.transform(rest, lambda t: F.transform(_located(t, CANDIDATE), random_parts))))
     return docs.withColumn("secrets", F.array_sort(F.concat(known, spans(random, len(SHAPES)))))
 
 
