@@ -1,10 +1,14 @@
 """License scans in plain column expressions: passages compared with license templates.
 
-Lines, paragraphs and whole texts are normalised to lower-case words and compared with each template by
+Lines, sentences, paragraphs and whole texts are normalised to lower-case words and compared with each template by
 the Dice coefficient of their word bigrams, 2 * shared / (own + template's). A coefficient of t
 needs sizes within a factor of (2 - t) / t of each other, so most templates are ruled out by size
 alone, and most passages because they hold none of the templates' telling words. Neither changes the
 result.
+
+A notice may also stand inside a longer passage, or a license text on one line with other text. So
+wherever a text has a landmark word of a template, the template is laid over the text at that word and
+compared with the words it covers.
 """
 
 from __future__ import annotations
@@ -17,6 +21,8 @@ from pyspark.sql import functions as F
 from dormkit.llm.common import table
 
 MIN_DICE = 0.8
+# Templates of more words than this are laid over a text at so many landmark words only.
+NOTICE_WORDS, LANDMARKS = 20, 6
 
 # Names that a one-line notice may use, by SPDX identifier.
 NAMES = {
@@ -61,6 +67,33 @@ PARAGRAPHS = {
     "Unlicense": """This is free and unencumbered software released into the public domain.""",
 }
 
+_MIT_REST = """The above copyright notice and this permission notice shall be included in all copies or substantial
+    portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+    NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+    AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+    OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+_ISC_REST = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+    IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+    CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+    NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+_BSD_CONDITIONS = """1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+    following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and
+    the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_REST = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+    INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN
+    NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+    CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR
+    PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT
+    (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF
+    SUCH DAMAGE."""
+# Whole license texts, for the short licenses. The long ones hold their paragraph above, by which they are found.
+FULL_TEXTS = {
+    "MIT": f"{PARAGRAPHS['MIT']} {_MIT_REST}",
+    "ISC": f"{PARAGRAPHS['ISC']} {_ISC_REST}",
+    "BSD-2-Clause": f"{PARAGRAPHS['BSD-2-Clause']} {_BSD_CONDITIONS} {_BSD_REST}",
+    "BSD-3-Clause": f"{PARAGRAPHS['BSD-2-Clause']} {_BSD_CONDITIONS} 3. {PARAGRAPHS['BSD-3-Clause']} {_BSD_REST}",
+}
+
 # Words too common in any text to tell a license by; used as anchors last.
 EVERYDAY = {"a", "all", "and", "any", "are", "at", "by", "can", "for", "from", "in", "is", "it", "not", "of", "or", "that", "the",
             "this", "to", "under", "with", "work", "you"}
@@ -69,7 +102,18 @@ EVERYDAY = {"a", "all", "and", "any", "are", "at", "by", "can", "for", "from", "
 def templates() -> list[tuple[str, str]]:
     """``(license, text)`` of every template."""
     notices = [(spdx, n.format(name)) for spdx, names in NAMES.items() for name in names for n in NOTICES]
-    return notices + list(PARAGRAPHS.items())
+    return notices + list(PARAGRAPHS.items()) + list(FULL_TEXTS.items())
+
+
+def landmarks(text: str) -> dict[str, int]:
+    """Words at which a template is laid over a text, with their places in the template.
+
+    Every word of a short notice that is not an everyday one, so that the notices of all licenses meet at
+    the same words and the most similar wins. Of longer templates the longest words that occur once.
+    """
+    words = re.findall(r"[a-z0-9]+", text.lower())
+    telling = sorted({w for w in words if w not in EVERYDAY and len(w) > 2 and words.count(w) == 1}, key=lambda w: (-len(w), w))
+    return {w: words.index(w) for w in (telling if len(words) <= NOTICE_WORDS else telling[:LANDMARKS])}
 
 
 def word_bigrams(text: str) -> list[str]:
@@ -100,12 +144,50 @@ def _passage_bigrams(text: Column) -> Column:
         lambda a, b: F.concat_ws(" ", a, b)))).otherwise(F.array().cast("array<string>"))
 
 
+def _laid_over(text: Column, min_dice: float) -> Column:
+    """For each landmark word of ``text``, the most similar template laid over it: (minus, license, passage)."""
+    known = [(spdx, len(re.findall("[a-z0-9]+", t.lower())), word_bigrams(t), landmarks(t)) for spdx, t in templates()]
+    literal = F.array(*[F.struct(
+        F.lit(spdx).alias("license"), F.lit(n).alias("words"), F.array(*map(F.lit, bigrams)).alias("bigrams"),
+        F.array(*map(F.lit, marks)).alias("marks"), F.array(*map(F.lit, marks.values())).alias("places"))
+        for spdx, n, bigrams, marks in known])
+    every = sorted({w for *_, marks in known for w in marks})
+
+    def hits(t: Column) -> Column:
+        """``t`` has the text's words with what follows each, the same in lower case, and all bigrams."""
+        at = F.filter(F.transform(t["words"], lambda w, i: F.struct(w.alias("word"), i.alias("i"))), lambda m: m["word"].isin(every))
+
+        def best(m: Column) -> Column:
+            def compare(k: Column) -> Column:
+                first = m["i"] - F.get(k["places"], F.array_position(k["marks"], m["word"]).cast("int") - 1)
+                start, words = F.greatest(first, F.lit(0)), k["words"] + F.least(first, F.lit(0))
+                covered = F.slice(t["bigrams"], start + 1, F.greatest(words - 1, F.lit(0)))
+                shared = F.size(F.array_intersect(covered, k["bigrams"]))
+                return F.struct((-2.0 * shared / (F.size(F.array_distinct(covered)) + F.size(k["bigrams"]))).alias("minus"),
+                                k["license"].alias("license"), start.alias("start"), words.alias("words"))
+
+            return F.array_min(F.transform(F.filter(literal, lambda k: F.array_contains(k["marks"], m["word"])), compare))
+
+        return F.transform(F.filter(F.transform(at, best), lambda h: h["minus"] <= -min_dice), lambda h: F.struct(
+            h["minus"].alias("minus"), h["license"].alias("license"),
+            F.rtrim(F.array_join(F.slice(t["pieces"], h["start"] + 1, h["words"]), "")).alias("passage")))
+
+    # As arguments of lambdas, the words and bigrams are made once, not again for every landmark.
+    pieces = F.array(F.regexp_extract_all(text, F.lit("[A-Za-z0-9]+[^A-Za-z0-9]*"), F.lit(0)))
+    worded = F.transform(pieces, lambda p: F.struct(
+        p.alias("pieces"), F.transform(p, lambda w: F.lower(F.regexp_extract(w, "^[A-Za-z0-9]+", 0))).alias("words")))
+    paired = F.transform(worded, lambda t: F.struct(t["pieces"].alias("pieces"), t["words"].alias("words"), F.zip_with(
+        t["words"], F.slice(t["words"], F.lit(2), F.size(t["words"])), lambda a, b: F.concat(a, F.lit(" "), b)).alias("bigrams")))
+    return F.flatten(F.transform(paired, hits))
+
+
 def find_licenses(docs: DataFrame, min_dice: float = MIN_DICE) -> DataFrame:
     """``docs`` with ``licenses``: an array of (license, dice, passage), best first, one per license.
 
-    Passages are the lines, the paragraphs between blank lines, and the whole text. Each takes its
-    most similar template, ties by name. Null and empty texts, and texts without a passage of
-    ``min_dice`` or more, have an empty array. A column named ``licenses`` is replaced.
+    Passages are the lines, the sentences, the paragraphs between blank lines, the whole text, and the words
+    that a template covers when laid over the text. Each takes its most similar template, ties by name. A
+    BSD-3-Clause text holds the BSD-2-Clause one, so it gives both. Null and empty texts, and texts without a
+    passage of ``min_dice`` or more, have an empty array. A column named ``licenses`` is replaced.
     """
     known = [(spdx, word_bigrams(text)) for spdx, text in templates()]
     factor = (2 - min_dice) / min_dice
@@ -119,7 +201,8 @@ def find_licenses(docs: DataFrame, min_dice: float = MIN_DICE) -> DataFrame:
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     # A passage of n bigrams has at least 2 n + 1 characters, and repeats only make it longer.
-    passages = F.array_distinct(F.concat(F.split(text, r"\r?\n"), F.split(text, r"\n\s*\n"), F.array(text)))
+    passages = F.array_distinct(F.concat(F.split(text, r"\r?\n"), F.split(text, r"\n\s*\n"), F.split(text, r"(?<=[.!?])\s+"),
+                                       F.array(text)))
     passages = F.filter(passages, lambda p: (F.length(p) > 2 * least) & telling(p))
     counted = F.transform(passages, lambda p: F.struct(p.alias("passage"), _passage_bigrams(p).alias("bigrams")))
     counted = F.filter(counted, lambda p: F.size(p["bigrams"]).between(least, most))
@@ -132,7 +215,7 @@ def find_licenses(docs: DataFrame, min_dice: float = MIN_DICE) -> DataFrame:
             t["license"].alias("license"), p["passage"].alias("passage")))
         return F.array_min(scored)  # the most similar, then the first by name
 
-    hits = F.array_sort(F.filter(F.transform(counted, compare), lambda h: h["minus"] <= -min_dice))
+    hits = F.array_sort(F.filter(F.concat(F.transform(counted, compare), _laid_over(text, min_dice)), lambda h: h["minus"] <= -min_dice))
     first_of_each = F.aggregate(
         hits, F.array().cast("array<struct<license:string,dice:double,passage:string>>"),
         lambda acc, h: F.when(F.exists(acc, lambda a: a["license"] == h["license"]), acc).otherwise(F.concat(
