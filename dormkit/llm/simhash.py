@@ -180,12 +180,15 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_first_of_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of each near-duplicate group.
+    """``docs`` with one row of each near-duplicate group, the one with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` cannot be named in a group and stay. Of rows that repeat a kept
-    ``doc_id`` one stays.
+    Rows are told apart by a key of their own, so different texts that share a ``doc_id`` are judged
+    separately. A row without a ``doc_id`` is kept only if no row of its group has one.
     """
-    removed = (near_duplicate_groups(docs).filter(F.col("doc_id") != F.col("component_id"))
-               .select("doc_id").distinct())
-    named = docs.filter("doc_id IS NOT NULL").join(removed, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).unionByName(docs.filter("doc_id IS NULL"))
+    # Written once with their keys, which would differ if they were made again.
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "simhash-rows")
+    grouped = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    members = grouped.select(F.col("doc_id").alias("_row"), "component_id").join(
+        rows.select("_row", F.col("doc_id").alias("id")), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
