@@ -12,7 +12,7 @@ their scores are averaged. Every whole text is scored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dormkit.llm.common import staged, table, uniform
+from dormkit.llm.common import table, uniform
 
 MODELS = 4
 # Each model sees about this many toxic and unlabelled texts; the sample is the same on every run.
@@ -133,21 +133,31 @@ def train(docs: DataFrame, labels: DataFrame, models: int = MODELS) -> list[dict
     return [found[k] for k in sorted(found)]
 
 
-def score(docs: DataFrame, models: list[dict[bytes, float]]) -> DataFrame:
-    """``(doc_id, score)`` per row of ``docs``; the mean of the models' probabilities, 0 without models."""
+def _scorer(models: list[dict[bytes, float]]) -> Callable[[pa.Array], list[float]]:
+    """Scores of texts: the mean of the models' probabilities, 0 without models."""
     words = sorted({w for m in models for w in m if w})
     place = {w: i for i, w in enumerate(words)}
     table_ = np.array([[m.get(w, 0.0) for m in models] for w in words]).reshape(len(words), len(models))
     base = np.array([m[b""] for m in models])
 
+    def scores(texts: pa.Array) -> list[float]:
+        out = []
+        for text in texts:
+            found = [place[w] for w in words_of(text.as_py()) & place.keys()]
+            g = base + table_[sorted(found)].sum(axis=0)
+            out.append(float((1 / (1 + np.exp(-np.clip(g, -30, 30)))).mean()) if len(base) else 0.0)
+        return out
+
+    return scores
+
+
+def score(docs: DataFrame, models: list[dict[bytes, float]]) -> DataFrame:
+    """``(doc_id, score)`` per row of ``docs``; the mean of the models' probabilities, 0 without models."""
+    scores = _scorer(models)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = []
-            for text in batch.column(1):
-                found = [place[w] for w in words_of(text.as_py()) & place.keys()]
-                g = base + table_[sorted(found)].sum(axis=0)
-                scores.append(float((1 / (1 + np.exp(-np.clip(g, -30, 30)))).mean()) if len(base) else 0.0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores(batch.column(1)), pa.float64())], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, score double")
 
@@ -157,15 +167,18 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def learnt(docs: DataFrame, labels: DataFrame) -> list[dict[bytes, float]]:
+    """Models trained on all of ``docs`` and ``labels`` that are not held out."""
+    return train(docs.filter(~held_out()).select("doc_id", "text"), labels.filter(~held_out()).select("doc_id", "toxic"))
+
+
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` for every row of ``docs``, learnt from ``labels``.
 
     A third of the documents, chosen by id, takes no part in training. ``predicted`` is 1 from a score of
     ``THRESHOLD`` on. Null and empty texts get the score of a text without telling words.
     """
-    kept = docs.filter(~held_out()).select("doc_id", "text")
-    models = train(kept, labels.filter(~held_out()).select("doc_id", "toxic"))
-    return score(docs, models).select("doc_id", held_out().alias("held_out"), "score",
+    return score(docs, learnt(docs, labels)).select("doc_id", held_out().alias("held_out"), "score",
                                       (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
@@ -175,6 +188,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows predicted toxic; rows without a ``doc_id`` cannot be matched and stay."""
-    rejected = staged(score_documents(docs, labels).filter("predicted = 1").select("doc_id").distinct(), "toxic")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows predicted toxic. Each row's own text decides, whatever its ``doc_id``."""
+    scores, at = _scorer(learnt(docs, labels)), docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([s < THRESHOLD for s in scores(batch.column(at))], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
