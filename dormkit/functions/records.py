@@ -10,6 +10,7 @@ required keys) is a built-in Spark expression.
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import Column
@@ -132,26 +133,120 @@ def layout(doc: Column) -> Column:
     return F.pandas_udf(_make_layout_reader(), T.ArrayType(T.StringType()))(doc)
 
 
+MEMBERS = "array<struct<key: string, kind: string, text: string, whole: long>>"
+
+
+def _make_member_reader():
+    """Build the batch function as a closure, for the same reason as the tokenizer."""
+    lowest, highest, spaces = -(2**63), 2**63 - 1, " \t\n\r"
+
+    class Number(str):
+        """The text of a JSON number, kept exactly as written."""
+
+    def reject_constant(name):
+        raise ValueError(f"not JSON: {name}")
+
+    kinds = {Number: "number", str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+
+    def whole_value(text):
+        if len(text) < 19 and text.lstrip("-").isdigit():
+            return int(text)
+        value = Decimal(text)
+        return int(value) if lowest <= value <= highest and value == value.to_integral_value() else None
+
+    def plain(text):
+        return text if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+    def members_of(decoder, doc):
+        def past_spaces(at):
+            while doc[at] in spaces:
+                at += 1
+            return at
+
+        found = {}
+        at = past_spaces(0)
+        if doc[at] != "{":
+            return None
+        at = past_spaces(at + 1)
+        while doc[at] != "}" or found:
+            if doc[at] != '"':
+                return None
+            key, at = decoder.raw_decode(doc, at)
+            at = past_spaces(at)
+            if doc[at] != ":":
+                return None
+            at = past_spaces(at + 1)
+            value, end = decoder.raw_decode(doc, at)
+            kind = kinds[type(value)]
+            text = None if kind == "null" else plain(value if kind == "string" else doc[at:end])
+            found[plain(key)] = {"key": plain(key), "kind": kind, "text": text, "whole": whole_value(text) if kind == "number" else None}
+            at = past_spaces(end)
+            if doc[at] == "}":
+                break
+            if doc[at] != ",":
+                return None
+            at = past_spaces(at + 1)
+        return None if doc[at + 1:].strip(spaces) else list(found.values())
+
+    def read_members(docs: pd.Series) -> pd.Series:
+        decoder = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=reject_constant)
+        out = []
+        for doc in docs:
+            try:
+                out.append(members_of(decoder, doc))
+            except (TypeError, ValueError, IndexError, ArithmeticError, RecursionError):
+                out.append(None)
+        return pd.Series(out, dtype=object)
+
+    return read_members
+
+
+def members(doc: Column) -> Column:
+    """Every top-level key of a record with its value; null unless the text is one JSON object.
+
+    A repeated key has its last value. ``text`` is the content of a string and otherwise the value as
+    written, null for null. ``whole`` is the value of a number that is whole and fits 64 bits, as 7.0 does.
+    """
+    return F.pandas_udf(_make_member_reader(), MEMBERS)(doc)
+
+
 # --- typing rules -----------------------------------------------------------------------------
 
-# A JSON string holding a decimal number: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# A JSON string holding a decimal number: optional sign, digits, optional fraction. ``\z`` is the very end of
+# the text; ``$`` would let a final line break pass.
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# The parts of any accepted number: sign, digits before and after the point, exponent.
+NUMBER_PARTS = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
 # A timestamp as landed: date, then optionally 'T' or a space and a time with an optional 1-6
 # digit fraction and an optional 'Z' or +-HH:MM offset (the offset is dropped, not applied).
-TIMESTAMP_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+TIMESTAMP_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 
 _LONG_MIN = -(2 ** 63)
 _LONG_MAX = 2 ** 63 - 1
+# Longest whole part, without leading zeros, that can fit 64 bits.
+_LONG_DIGITS = 19
 
 
 def integer_value(text: Column, kind: Column) -> Column:
     """The 64-bit integer a landed value denotes, rounded half away from zero; null if none.
 
     Accepted: any JSON number, or a JSON string of a decimal number. The value must fit a signed
-    64-bit integer after rounding.
+    64-bit integer after rounding. It is decided from the digits as written, however many there are.
     """
     shaped = (kind == "number") | ((kind == "string") & text.rlike(DECIMAL_TEXT))
-    exact = F.round(text.try_cast("decimal(38,18)"), 0)
+    sign, whole, fraction, power = (F.regexp_extract(text, NUMBER_PARTS, i) for i in range(1, 5))
+    shift = F.when(power == "", F.lit(0)).otherwise(F.coalesce(
+        power.try_cast("int"), F.when(power.startswith("-"), F.lit(-(10**9))).otherwise(F.lit(10**9)))).cast("long")
+    digits = F.concat(whole, fraction)
+    telling = F.ltrim(digits, F.lit("0"))
+    # How many of the telling digits stand before the decimal point.
+    point = F.length(whole) + shift - (F.length(digits) - F.length(telling))
+    near = point.between(0, _LONG_DIGITS)
+    places = F.when(near, point).otherwise(0).cast("int")
+    size = F.concat(F.lit("0"), F.rpad(F.substring(telling, F.lit(1), places), places, "0")).cast("decimal(38,0)")
+    up = near & (F.substring(telling, places + 1, F.lit(1)) >= "5")
+    rounded = (size + up.cast("int")) * F.when(sign == "-", F.lit(-1)).otherwise(F.lit(1))
+    exact = F.when((telling != "") & (point > _LONG_DIGITS), F.lit(None)).otherwise(rounded)
     fits = exact.between(F.lit(_LONG_MIN).cast("decimal(38,0)"), F.lit(_LONG_MAX).cast("decimal(38,0)"))
     return F.when(shaped & fits, exact.cast("long"))
 

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dormkit.operators import constraints, quantiles, reports
 from dormkit.operators import validation as v
-from dormkit.plans import corrections, loads
+from dormkit.plans import corrections, linked_loads, loads, named_loads
 from dormkit.plans import reports as report_plans
 from dormkit.session import scratch_dir
+from dormkit.sources.named_tables import NamedTables
 from dormkit.sources.store import TableStore
-from dormkit.sources.tables import ROOMS, STUDENTS, read_docs, read_rooms, read_students, table_path
+from dormkit.sources.tables import FEEDS, ROOMS, STUDENTS, TableSpec, read_docs, read_rooms, read_students, read_table, table_path
 from dormkit.sql import runner as sql_runner
 from dormkit.streaming import loader as stream_loader
 
@@ -217,6 +218,40 @@ def resumable_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.resumable_full_load(spark, store, room_docs, student_docs, files_per_unit=16)
 
 
+def _feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {feed: read_docs(spark, data_dir, target) for target, feed in FEEDS.items()}
+
+
+def json_table_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return named_loads.discover_tables(spark, NamedTables(spark, scratch_dir(spark, "discovered")), _feeds(spark, data_dir))
+
+
+def named_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return named_loads.load_named_files(spark, NamedTables(spark, scratch_dir(spark, "named")), _feeds(spark, data_dir))
+
+
+# Tables that refer to one another, in no order: primary key and references of each.
+LINKED = {
+    "lineitem": (None, {"l_orderkey": "orders", "l_partkey": "part", "l_suppkey": "supplier"}),
+    "students": ("id", {"room": "rooms"}),
+    "orders": ("o_orderkey", {"o_custkey": "customer"}),
+    "customer": ("c_custkey", {"c_nationkey": "nation"}),
+    "supplier": ("s_suppkey", {"s_nationkey": "nation"}),
+    "nation": ("n_nationkey", {"n_regionkey": "region"}),
+    "region": ("r_regionkey", {}),
+    "part": ("p_partkey", {}),
+    "events": ("event_id", {}),
+    "rooms": ("id", {}),
+}
+
+
+def linked_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = {name: read_table(spark, data_dir, name) for name in LINKED}
+    specs = [TableSpec(name, tables[name].schema, primary_key=key, required=(*([key] if key else []), *references), references=references)
+             for name, (key, references) in LINKED.items()]
+    return linked_loads.load_linked_tables(spark, tables, specs, scratch_dir(spark, "linked"))
+
+
 # --- exports and the whole run ----------------------------------------------------------------
 
 

@@ -42,7 +42,7 @@ class TableSpec:
 
     name: str
     schema: T.StructType
-    primary_key: str = "id"
+    primary_key: str | None = "id"
     required: tuple[str, ...] = ()
     length_limits: dict[str, int] = field(default_factory=dict)
     serial_column: str | None = "id"

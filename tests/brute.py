@@ -14,8 +14,8 @@ import duckdb
 FIELDS = {"rooms": ["id", "name"], "students": ["id", "birthday", "name", "room", "sex"]}
 REQUIRED = {"rooms": ["id"], "students": ["id", "birthday", "name", "room", "sex"]}
 INTS = {"id", "room"}
-TS_RE = re.compile(r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})?)?$")
-DEC_RE = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?$")
+TS_RE = re.compile(r"(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})?)?", re.ASCII)
+DEC_RE = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
 
 
 class Num(str):
@@ -42,7 +42,7 @@ def parse(doc):
 
 
 def to_int(v):
-    if isinstance(v, Num) or (isinstance(v, str) and DEC_RE.match(v)):
+    if isinstance(v, Num) or (isinstance(v, str) and DEC_RE.fullmatch(v)):
         try:
             d = Decimal(str(v)).quantize(Decimal(1), rounding=ROUND_HALF_UP)
         except InvalidOperation:
@@ -55,7 +55,7 @@ def to_int(v):
 def to_ts(v):
     if not isinstance(v, str) or isinstance(v, Num):
         return None
-    m = TS_RE.match(v)
+    m = TS_RE.fullmatch(v)
     if not m:
         return None
     frac = (m.group(3) or ".0")[1:].ljust(6, "0")
