@@ -151,7 +151,10 @@ def _make_member_reader():
     def whole_value(text):
         if len(text) < 19 and text.lstrip("-").isdigit():
             return int(text)
-        value = Decimal(text)
+        try:
+            value = Decimal(text)
+        except ArithmeticError:  # an exponent beyond what decimals hold
+            return None
         return int(value) if lowest <= value <= highest and value == value.to_integral_value() else None
 
     def plain(text):

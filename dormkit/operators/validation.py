@@ -66,13 +66,14 @@ def parse_records(docs: DataFrame, spec: TableSpec) -> DataFrame:
 
     Columns: the record key, ``doc``, ``parsed``, the text and kind of every expected key,
     ``missing_keys``, ``extra_keys``, typed values ``<field>_value``, ``type_cols``,
-    ``required_cols``, ``name_length`` (when over the limit), ``stem_ok``, ``has_id_key`` and
-    ``file_has_id`` (some parsed record of the file has an ``id`` key).
+    ``required_cols``, ``name_length`` (when over the limit), ``stem_ok``, ``has_id_key`` and ``no_id``.
+    Whether a record without an id breaks a rule depends on its file; see ``with_file_ids``.
+
+    One pass over the records. Callers that read the result more than once should checkpoint it.
     """
     fields = tuple(spec.columns)
     recs = distinct_records(docs).withColumn("_tok", tokenize(F.col("doc"), fields))
-    # Stored before the per-file facts are drawn from it, so that every record is tokenized once.
-    base = recs.select(*RECORD_KEY, "doc", "_tok.*").checkpoint(eager=True)
+    base = recs.select(*RECORD_KEY, "doc", "_tok.*")
     expected = F.array(*[F.lit(f) for f in fields])
     parsed = F.col("parsed")
     base = (base
@@ -85,16 +86,10 @@ def parse_records(docs: DataFrame, spec: TableSpec) -> DataFrame:
         base = base.withColumn(f"{f}_value", cut_name(F.col(f"{f}_value"), limit))
     type_fail = [F.when(parsed & _present(f) & F.col(f"{f}_value").isNull(), F.lit(f)) for f in fields]
     base = base.withColumn("type_cols", F.when(parsed, F.array_compact(F.array(*type_fail))))
-    # Files where no parsed record has an id key are numbered serially, so id is not required there.
-    per_file = base.groupBy(*FILE_KEY).agg(F.max(F.col("has_id_key").cast("int")).alias("_any_id"))
-    base = base.join(per_file, FILE_KEY).withColumn("file_has_id", F.col("_any_id") == 1).drop("_any_id")
-    req = []
-    for f in spec.required:
-        missing = ~_present(f)
-        if f == spec.primary_key:
-            missing = missing & F.col("file_has_id")
-        req.append(F.when(parsed & missing, F.lit(f)))
-    base = base.withColumn("required_cols", F.when(parsed, F.array_compact(F.array(*req))))
+    missing = [F.when(~_present(f), F.lit(f)) for f in spec.required if f != spec.primary_key]
+    none = F.array().cast("array<string>")
+    base = (base.withColumn("required_cols", F.when(parsed, F.array_compact(F.array(*missing)) if missing else none))
+            .withColumn("no_id", parsed & ~_present(spec.primary_key)))
     name_len = F.length(F.rtrim(F.col("name")))
     base = base.withColumn(
         "name_length",
@@ -103,6 +98,16 @@ def parse_records(docs: DataFrame, spec: TableSpec) -> DataFrame:
     return base.withColumn("stem_ok", file_stem(F.col("file_path")) == F.lit(spec.name))
 
 
+def with_file_ids(parsed: DataFrame, key: str = "id") -> DataFrame:
+    """``parsed`` with ``file_has_id``, and with ``key`` among ``required_cols`` where it is missing.
+
+    Files where no parsed record has an id key are numbered serially, so no id is required there.
+    """
+    per_file = parsed.groupBy(*FILE_KEY).agg(F.coalesce(F.bool_or("has_id_key"), F.lit(False)).alias("file_has_id"))
+    needed = F.when(F.col("no_id") & F.col("file_has_id"), F.array_append("required_cols", F.lit(key))).otherwise(F.col("required_cols"))
+    return parsed.join(per_file, FILE_KEY).withColumn("required_cols", needed)
+
+
 def scan_records(docs: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per record with every expected key's value as text and the absent/extra keys."""
     fields = spec.columns
@@ -138,7 +143,7 @@ def type_violations(parsed: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def required_field_violations(parsed: DataFrame, spec: TableSpec) -> DataFrame:
-    exploded = parsed.filter("parsed").select(*RECORD_KEY, F.explode("required_cols").alias("column"))
+    exploded = with_file_ids(parsed).filter("parsed").select(*RECORD_KEY, F.explode("required_cols").alias("column"))
     return _tagged(exploded, spec.name, "column")
 
 
@@ -197,7 +202,7 @@ def orphan_flags(student_parsed: DataFrame, known_room_ids: DataFrame) -> DataFr
 
 def known_rooms(stored_rooms: DataFrame, room_parsed: DataFrame) -> DataFrame:
     room_dup = duplicate_flags(room_parsed, stored_rooms)
-    sound_ids = _sound(room_parsed, room_dup).select(F.col("id_value").alias("id"))
+    sound_ids = _sound(with_file_ids(room_parsed), room_dup).select(F.col("id_value").alias("id"))
     return stored_rooms.select(F.col("id").cast("long").alias("id")).unionByName(sound_ids).distinct()
 
 
@@ -212,7 +217,7 @@ def serial_id_assignment(parsed: DataFrame, stored: DataFrame, target: str) -> D
     The numbering order is (arrived_at, file_path, line_no) across all such files; positions are
     assigned with a distributed prefix count rather than a single-partition window.
     """
-    pending = parsed.filter(~F.col("file_has_id")).select(*RECORD_KEY)
+    pending = with_file_ids(parsed).filter(~F.col("file_has_id")).select(*RECORD_KEY)
     largest = (stored.select(F.col("id").cast("long").alias("m"))
                .unionByName(parsed.filter("parsed").select(F.col("id_value").alias("m")))
                .agg(F.coalesce(F.max("m"), F.lit(0)).alias("base")))
@@ -236,6 +241,7 @@ def own_faults() -> list[Column]:
 def record_reasons(room_parsed: DataFrame, student_parsed: DataFrame, stored_rooms: DataFrame,
                    stored_students: DataFrame) -> DataFrame:
     """Every distinct record of both feeds with its sorted list of broken rules."""
+    room_parsed, student_parsed = with_file_ids(room_parsed), with_file_ids(student_parsed)
     room_dup = duplicate_flags(room_parsed, stored_rooms)
     student_dup = duplicate_flags(student_parsed, stored_students)
     sound_room_ids = _sound(room_parsed, room_dup).select(F.col("id_value").alias("id"))

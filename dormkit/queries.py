@@ -75,8 +75,6 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- landed records ---------------------------------------------------------------------------
 
-
-
 def _parsed(spark: SparkSession, data_dir: str, spec, reuse: bool = False) -> DataFrame:
     parsed = v.parse_records(read_docs(spark, data_dir, spec.name), spec)
     # Jobs that read the parsed records in several branches materialise them once, so the
@@ -114,7 +112,7 @@ def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def required_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _both(spark, data_dir, v.required_field_violations)
+    return _both(spark, data_dir, v.required_field_violations, reuse=True)
 
 
 def unknown_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,12 +124,12 @@ def name_length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_id_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return v.duplicate_id_violations(_parsed(spark, data_dir, ROOMS), read_rooms(spark, data_dir), "rooms").unionByName(
-        v.duplicate_id_violations(_parsed(spark, data_dir, STUDENTS), read_students(spark, data_dir), "students"))
+    return v.duplicate_id_violations(_parsed(spark, data_dir, ROOMS, True), read_rooms(spark, data_dir), "rooms").unionByName(
+        v.duplicate_id_violations(_parsed(spark, data_dir, STUDENTS, True), read_students(spark, data_dir), "students"))
 
 
 def orphan_room_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return v.orphan_room_violations(_parsed(spark, data_dir, STUDENTS), read_rooms(spark, data_dir),
+    return v.orphan_room_violations(_parsed(spark, data_dir, STUDENTS, True), read_rooms(spark, data_dir),
                                     _parsed(spark, data_dir, ROOMS, reuse=True))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -16,26 +17,38 @@ LAYOUTS = ("array", "lines")
 
 
 def _array_items(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The source text of every item of each file's JSON array; what does not parse stays one item."""
-    decoder = json.JSONDecoder()
+    """The source text of every item of each file's JSON array.
+
+    Where an array breaks off or its items are not parted by one comma each, the text from the last good item
+    on is one last item, which no reader takes for a record.
+    """
+    decoder, spaces = json.JSONDecoder(), re.compile(r"[ \t\r\n]*")
+
+    def items_of(text: str) -> list[str]:
+        if not text.startswith("["):
+            return [text]
+        items, at = [], spaces.match(text, 1).end()
+        if text[at:at + 1] == "]" and at == len(text) - 1:
+            return items
+        while True:
+            try:
+                end = decoder.raw_decode(text, at)[1]
+            except (ValueError, RecursionError):
+                return [*items, text[at:]]
+            after = spaces.match(text, end).end()
+            if text[after:after + 1] == "]" and after == len(text) - 1:
+                return [*items, text[at:end]]
+            following = spaces.match(text, after + 1).end()
+            if text[after:after + 1] != "," or text[following:following + 1] in ("]", ""):
+                return [*items, text[at:] if after < len(text) else text[at:] + ","]
+            items.append(text[at:end])
+            at = following
+
     for frame in frames:
         for name, text in zip(frame["part"], frame["value"]):
-            text = text.lstrip("\ufeff").strip()
-            items, at = [], 1
-            whole = text.startswith("[") and text.endswith("]")
-            while whole:
-                while at < len(text) and text[at] in " \t\r\n,":
-                    at += 1
-                if at >= len(text) - 1:
-                    break
-                try:
-                    end = decoder.raw_decode(text, at)[1]
-                except (ValueError, RecursionError):
-                    end = len(text) - 1
-                items.append(text[at:end])
-                at = end
-            items = items if whole else [text]
-            yield pd.DataFrame({"part": name, "block": range(len(items)), "doc": items})
+            items = items_of(text.lstrip("\ufeff").strip(" \t\r\n"))
+            if items:
+                yield pd.DataFrame({"part": name, "block": range(len(items)), "doc": items})
 
 
 def read_json_file(spark: SparkSession, path: str, target: str, layout: str = "array") -> DataFrame:

@@ -41,14 +41,19 @@ def parse(doc):
     return obj if isinstance(obj, dict) else None
 
 
+def exact_int(text):
+    """The number rounded half away from zero, if it fits 64 bits."""
+    try:
+        d = Decimal(text)
+    except InvalidOperation:  # an exponent beyond what decimals hold
+        return None if "e-" not in text.lower() and text[0] != "0" else 0
+    d = d.to_integral_value(ROUND_HALF_UP) if d.copy_abs() < 2**64 else d
+    return int(d) if -(2 ** 63) <= d <= 2 ** 63 - 1 else None
+
+
 def to_int(v):
     if isinstance(v, Num) or (isinstance(v, str) and DEC_RE.fullmatch(v)):
-        try:
-            d = Decimal(str(v)).quantize(Decimal(1), rounding=ROUND_HALF_UP)
-        except InvalidOperation:
-            return None
-        if -(2 ** 63) <= d <= 2 ** 63 - 1:
-            return int(d)
+        return exact_int(str(v))
     return None
 
 

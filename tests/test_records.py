@@ -37,7 +37,7 @@ def test_rule_flags_match(spark, odd):
     data_dir, parsed = odd
     for target in ("rooms", "students"):
         want = _brute(data_dir, target)
-        rows = parsed[target].collect()
+        rows = v.with_file_ids(parsed[target]).collect()
         for row in rows:
             exp = want[(row["file_path"], row["arrived_at"], row["line_no"])]["rules"]
             got = set()
