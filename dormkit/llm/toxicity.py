@@ -108,15 +108,16 @@ def train(docs: DataFrame, labels: DataFrame, models: int = MODELS) -> list[dict
     total = docs.count()
     if not toxic or not total:
         return []
-    prior = min(max(toxic / labelled, 1e-3), 0.5)
+    prior = min(max(toxic / labelled, 1e-3), 1 - 1e-3)
 
-    def drawn(texts: DataFrame, known: bool, share: float) -> DataFrame:
-        """Each model's own draw of about ``share`` of the texts."""
+    def drawn(rows: DataFrame, known: bool, share: float) -> DataFrame:
+        """Each model's own draw of about ``share`` of the rows, by ``doc_id`` alone."""
         chosen = [F.when(uniform(SEED + k, "doc_id", F.lit(known)) < share, F.lit(k)) for k in range(models)]
-        return texts.withColumn("model", F.explode(F.array_compact(F.array(*chosen)))).withColumn("known", F.lit(known))
+        return rows.withColumn("model", F.explode(F.array_compact(F.array(*chosen)))).withColumn("known", F.lit(known))
 
-    confirmed = docs.join(marked.filter("toxic = 1").select("doc_id"), "doc_id", "left_semi")
-    sample = drawn(confirmed, True, TOXIC_PER_MODEL / toxic).unionByName(drawn(docs, False, UNLABELLED_PER_MODEL / total))
+    # Drawn before their texts are looked up: about TOXIC_PER_MODEL ids a model, few enough to broadcast.
+    confirmed = drawn(marked.filter("toxic = 1").select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)), True, TOXIC_PER_MODEL / toxic)
+    sample = docs.join(F.broadcast(confirmed), "doc_id").unionByName(drawn(docs, False, UNLABELLED_PER_MODEL / total))
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         # Exact copies would count as many independent examples.
