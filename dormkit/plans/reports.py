@@ -7,6 +7,8 @@ loaded tables from one shared aggregate and writes each to
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +76,44 @@ def report_run(spark: SparkSession, store: TableStore, room_docs: DataFrame, stu
     return spark.createDataFrame(rows, "report string, path string, rows long")
 
 
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What differs between two versions of the reports, each a ``reports_by_room`` result.
+
+    Rooms are matched by id. The value compared is the number of students in ``query1`` and the position in
+    ``query2`` and ``query3``; ``query4`` has none, so its rooms only enter or leave.
+    """
+    def valued(reports: DataFrame, name: str) -> DataFrame:
+        value = F.when(F.col("report") == "query1", F.col("students_amount")).otherwise(F.col("position"))
+        return reports.select("report", "room_id", F.struct("name", value.alias("value")).alias(name))
+
+    both = valued(before, "old").join(valued(after, "new"), ["report", "room_id"], "full")
+    change = (F.when(F.col("old").isNull(), "entered").when(F.col("new").isNull(), "left")
+              .when(~F.col("new.value").eqNullSafe(F.col("old.value")), "changed"))
+    return both.withColumn("change", change).filter(F.col("change").isNotNull()).select(
+        "report", "room_id", F.coalesce("new.name", "old.name").alias("name"), "change", F.col("new.value").alias("value"),
+        F.col("old.value").alias("old_value"))
+
+
+def weekly_report_changes(spark: SparkSession, store: TableStore, room_docs: DataFrame, student_docs: DataFrame, out_dir: str,
+                          k: int = 5) -> DataFrame:
+    """Load week by week and report after each; what changed in every report since the week before.
+
+    Ages are taken at the end of each week. Applied in order to empty reports, the changes give each week's
+    reports. Each week's reports and changes are written below ``out_dir`` before the next week is loaded.
+    """
+    before, paths = None, []
+    for start, _ in loads.each_week(spark, store, room_docs, student_docs):
+        path = f"{out_dir.rstrip('/')}/week-{start}"
+        reports_by_room(store.read("rooms"), store.read("students"), k, start + dt.timedelta(days=7)).write.parquet(f"{path}/reports")
+        after = spark.read.parquet(f"{path}/reports")
+        report_changes(after.limit(0) if before is None else before, after).select(
+            F.lit(start).alias("week_start"), "*").write.parquet(f"{path}/changes")
+        before = after
+        paths.append(f"{path}/changes")
+    schema = "week_start date, report string, room_id long, name string, change string, value long, old_value long"
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def reports_from_files(spark: SparkSession, store: TableStore, rooms_path: str, students_path: str, layout: str,
                        k: int = 5, as_of=None) -> DataFrame:
     """Load ``rooms`` and then ``students`` from one JSON file each into fresh tables; the four reports over them.

@@ -208,6 +208,12 @@ def weekly_append_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.weekly_append_loads(spark, store, read_docs(spark, data_dir, "rooms"), read_docs(spark, data_dir, "students"))
 
 
+def weekly_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_dir(spark, "weekly-reports")
+    return report_plans.weekly_report_changes(spark, TableStore(spark, f"{root}/tables"), read_docs(spark, data_dir, "rooms"),
+                                              read_docs(spark, data_dir, "students"), f"{root}/reports")
+
+
 def resumable_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the load, stops it after its first commit unit, then resumes it to the end."""
     store = TableStore(spark, scratch_dir(spark, "resumable"))
