@@ -16,22 +16,31 @@ from pyspark.sql import functions as F
 from dormkit.llm.common import join_split, staged, table
 
 WINDOW = 10
-# ASCII letters and digits and everything beyond ASCII make up words.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII letters and digits and everything beyond ASCII make up words. Splitting at all else takes an eighth of the
+# time that matching words does.
+BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+UNIT = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Up to this many windows (about 200 bytes each) are sent to every task; more are joined by a shuffle.
 BROADCAST_WINDOWS = 500_000
 ADDED = ("n_words", "hit_words", "items", "n_items", "items_sha256")
 
 
-def words(text: str) -> Column:
-    """The words of a text, with A-Z in lower case; none for a null text."""
-    lower = F.translate(F.coalesce(F.col(text).cast("string"), F.lit("")), UPPER, LOWER)
-    return F.regexp_extract_all(lower, F.lit(WORD), F.lit(0))
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def _digest(text: str) -> Column:
-    return F.sha2(F.coalesce(F.col(text).cast("string"), F.lit("")), 256)
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, BREAK), "")
+
+
+def _lower_words() -> Column:
+    """The words of ``text``, with A-Z in lower case; none for a null text."""
+    return _words(F.translate(_text(), UPPER, LOWER))
+
+
+def _digest() -> Column:
+    return F.sha2(_text(), 256)
 
 
 def _places(texts: DataFrame, lengths: list[int]) -> DataFrame:
@@ -56,7 +65,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> tuple[DataF
     strings. An item of fewer than ``window`` words is one window; one without words is none. Windows
     that the same items hold share one list.
     """
-    split = benchmark.select(F.col("item_id").cast("string").alias("item_id"), words("text").alias("words")).filter(F.size("words") > 0)
+    split = benchmark.select(F.col("item_id").cast("string").alias("item_id"), _lower_words().alias("words")).filter(F.size("words") > 0)
     last = F.greatest(F.size("words") - window + 1, F.lit(1))
     part = F.slice("words", F.col("at"), F.least(F.lit(window), F.size("words")))
     cut = split.withColumn("at", F.explode(F.sequence(F.lit(1), last))).select("item_id", part.alias("part"))
@@ -80,7 +89,7 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     kept = [c for c in docs.columns if c not in ADDED]
     empty = F.array().cast("array<string>")
     if lengths:
-        texts = docs.select(words("text").alias("words"), _digest("text").alias("digest"))
+        texts = docs.select(_lower_words().alias("words"), _digest().alias("digest"))
         known = windows.withColumnRenamed("length", "_length")
         known = F.broadcast(known) if sum(lengths.values()) <= BROADCAST_WINDOWS else known
         # Written as a range, the comparison of words stays a check of hits and does not become a join key.
@@ -99,7 +108,7 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
         found = docs.sparkSession.createDataFrame(
             [], "digest string, hit_words array<int>, items array<string>, n_items long, items_sha256 string")
     # The digest goes into a struct with the row, so that no column of ``docs`` can clash with it.
-    rows = docs.select(F.struct(*kept).alias("row"), F.size(words("text")).cast("long").alias("n_words"), _digest("text").alias("digest"))
+    rows = docs.select(F.struct(*kept).alias("row"), F.size(_words(_text())).cast("long").alias("n_words"), _digest().alias("digest"))
     return join_split(rows, found, "digest").select(
         "row.*", "n_words", F.coalesce("hit_words", F.array().cast("array<int>")).alias("hit_words"),
         F.coalesce("items", empty).alias("items"), F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),
@@ -115,10 +124,9 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     marked = mark_passages(hidden, benchmark, window)
     if whole:
         return marked.filter(F.size("hit_words") == 0).select("row.*")
-    text = F.col("text").cast("string")
-    gaps = F.split(text, WORD, -1)
-    units = F.zip_with(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.slice(gaps, F.lit(2), F.greatest(F.size(gaps) - 1, F.lit(0))),
-                       lambda word, gap: F.concat(word, gap))
+    # Each word with what follows it, after what stands before the first one.
+    units = F.regexp_extract_all(_text(), F.lit(UNIT), F.lit(0))
+    lead = F.regexp_extract(_text(), f"^{BREAK}", 0)
     hit = F.col("hit_words")
     # Stretches between removed words: after the end of one up to the next that does not adjoin it.
     edges = F.zip_with(F.concat(F.array(F.lit(-1)), hit), F.concat(hit, F.array(F.size(units))),
@@ -126,7 +134,7 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     kept = F.filter(edges, lambda e: e["size"] > 0)
     # As the argument of a lambda, the units are made once, not again for every stretch.
     parts = F.flatten(F.transform(F.array(units), lambda u: F.transform(kept, lambda e: F.array_join(F.slice(u, e["start"], e["size"]), ""))))
-    clean = F.when(F.size(hit) > 0, F.concat(F.get(gaps, F.lit(0)), F.array_join(parts, ""))).otherwise(F.col("text"))
+    clean = F.when(F.size(hit) > 0, F.concat(lead, F.array_join(parts, ""))).otherwise(F.col("text"))
     return marked.withColumn("_clean", clean).select(
         *[F.col("_clean").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
