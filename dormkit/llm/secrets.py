@@ -44,6 +44,9 @@ CLASSES = (
     (r"^([a-z]+|[A-Z]+)$", 3.9),
     (r"^[A-Za-z]+$", 4.1),
 )
+# Addresses, paths and joined names mix both cases and digits too, but consist mostly of words. About a third of a
+# random string looks like words; one is left alone if less than this share of it remains without them.
+MIXED, WORDS, LEAST_OTHER = CLASSES[2][0], r"[A-Z]?[a-z]{2,}", 0.35
 # Random-looking strings that are no secrets: checksums of page resources, embedded data, UUIDs.
 HARMLESS = (r"sha(?:256|384|512)-[A-Za-z0-9+/_=-]+|;base64,[A-Za-z0-9+/_=-]+"
             r"|(?<![0-9a-fA-F])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-fA-F])")
@@ -112,7 +115,8 @@ def _looks_random(value: Column) -> Column:
     threshold = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES):
         threshold = F.when(value.rlike(pattern), F.lit(bits).cast("double")).otherwise(threshold)
-    scored = threshold.isNotNull() & ~value.rlike(PLACEHOLDER)
+    joined = value.rlike(MIXED) & (F.length(F.regexp_replace(value, WORDS, "")) < LEAST_OTHER * F.length(value))
+    scored = threshold.isNotNull() & ~value.rlike(PLACEHOLDER) & ~joined
     return F.coalesce(F.when(scored, window_entropy(value) >= threshold), F.lit(False))
 
 
