@@ -19,6 +19,7 @@ from dormkit.sources.store import TableStore
 from dormkit.sources.tables import FEEDS, ROOMS, STUDENTS, TableSpec, read_docs, read_rooms, read_students, read_table, table_path
 from dormkit.sql import runner as sql_runner
 from dormkit.streaming import loader as stream_loader
+from dormkit.streaming import waiting
 
 
 def student_ages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,3 +311,10 @@ def stream_room_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_mixed_sex_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_loader.current_mixed_sex_rooms(spark, _streamed(spark, data_dir)[0])
+
+
+def stream_waiting_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both feeds as a stream in which student files wait for their rooms: the status of each file."""
+    store = TableStore(spark, scratch_dir(spark, "waiting-stream"))
+    waiting.seed_waiting_stream(store, read_rooms(spark, data_dir), read_students(spark, data_dir))
+    return waiting.run_waiting_stream(spark, store, table_path(data_dir, "room_docs"), table_path(data_dir, "student_docs"))
