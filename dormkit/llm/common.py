@@ -42,3 +42,14 @@ def join_split(left: DataFrame, right: DataFrame, key: str, how: str = "left") -
     """
     wrapped = right.withColumn("_key", F.struct(F.col(key).alias("k"))).drop(key)
     return left.withColumn("_key", F.struct(F.col(key).alias("k"))).join(wrapped, "_key", how).drop("_key")
+
+
+def packed(df: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used`` and all others in one struct, where their names clash with no column to be added."""
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(df.columns) if c not in used]
+    return df.select(*used, F.struct(F.lit(0).alias("n"), *others).alias("_others"))
+
+
+def unpacked(df: DataFrame, columns: list[str], *used: str) -> DataFrame:
+    """The original ``columns`` of a table that ``packed`` has wrapped, in their order."""
+    return df.select(*[F.col(c) if c in used else F.col("_others")[f"c{i}"].alias(c) for i, c in enumerate(columns)])

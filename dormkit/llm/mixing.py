@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dormkit.llm.common import WORD, join_split, staged, table, uniform
+from dormkit.llm.common import WORD, join_split, packed, staged, table, uniform, unpacked
 from dormkit.operators.ordering import with_position
 
 # Weights of the sources in code-point order, repeating; the mix takes 150 % of all words, and no
@@ -74,9 +74,9 @@ def with_copies(docs: DataFrame, **shares) -> DataFrame:
 
 def mix_sources(docs: DataFrame, **shares) -> DataFrame:
     """The mix itself: rows of ``docs`` repeated or left out, with unchanged columns."""
-    mixed = with_copies(docs, **shares)
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(
-        *[F.col(c) for c in docs.columns])
+    used = ("doc_id", "text", "source")
+    mixed = with_copies(packed(docs, *used), **shares)
+    return unpacked(mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))), docs.columns, *used)
 
 
 def document_shares(spark: SparkSession, data_dir: str) -> DataFrame:

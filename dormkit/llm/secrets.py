@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dormkit.llm.common import table
+from dormkit.llm.common import packed, table, unpacked
 
 # Credential shapes: kind, pattern, the group that is measured and its least length.
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -185,11 +185,12 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
                 acc["out"], F.substring(F.col("text"), acc["at"] + 1, s["start"] - acc["at"]),
                 F.lit("["), s["kind"], F.lit("]"))).alias("out")),
         lambda acc: F.concat(acc["out"], F.substring(F.col("text"), acc["at"] + 1, F.length("text"))))
-    clean = find_secrets(docs).withColumn("text", F.when(F.size("secrets") > 0, cut).otherwise(F.col("text")))
+    used = ("text", "n_chars") if "n_chars" in docs.columns else ("text",)
+    clean = find_secrets(packed(docs, *used)).withColumn("text", F.when(F.size("secrets") > 0, cut).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         changed = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
         clean = clean.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+    return unpacked(clean, docs.columns, *used)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

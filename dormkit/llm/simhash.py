@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dormkit.llm.common import join_split, staged, table
+from dormkit.llm.common import join_split, packed, staged, table, unpacked
 from dormkit.llm.components import connected_components, near_groups
 
 SHINGLE_WORDS = 3
@@ -186,9 +186,9 @@ def keep_first_of_group(docs: DataFrame) -> DataFrame:
     separately. A row without a ``doc_id`` is kept only if no row of its group has one.
     """
     # Written once with their keys, which would differ if they were made again.
-    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "simhash-rows")
+    rows = staged(packed(docs, "doc_id", "text").withColumn("_row", F.monotonically_increasing_id()), "simhash-rows")
     grouped = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
     members = grouped.select(F.col("doc_id").alias("_row"), "component_id").join(
         rows.select("_row", F.col("doc_id").alias("id")), "_row")
     first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row")).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    return unpacked(rows.join(first.select("first._row"), "_row", "left_semi"), docs.columns, "doc_id", "text")

@@ -14,6 +14,7 @@ from __future__ import annotations
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.fs
@@ -31,6 +32,8 @@ BUNDLE_BYTES = 256 << 20
 # Format constants of the seekable Zstandard format: skippable frame, seek table footer.
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 FOOTER = struct.Struct("<IBI")
+# Pages come without the header they were served with, so records get the least that describes them.
+HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 INDEX = "page_id long, bundle string, frame_at long, frame_bytes long, record_at long, record_bytes long"
@@ -103,21 +106,26 @@ def read_frame(path: str, frame_at: int, frame_bytes: int) -> bytes:
         return zstandard.ZstdDecompressor().decompress(file.read_at(frame_bytes, frame_at))
 
 
-def make_record(page_id, url, digest: str, size: int, refers_to, payload: bytes) -> bytes:
-    """One WARC record; a revisit carries the length and digest of its payload, but not the payload."""
+def make_record(page_id, url, digest: str, size: int, refers_to, payload: bytes, date: str) -> bytes:
+    """One WARC record: an HTTP response with the page as its payload.
+
+    A revisit carries the response's header and the length and digest of its payload, but not the payload.
+    ``date`` is the time of archiving, in UTC.
+    """
     fields = [
         "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
-        f"WARC-Payload-Digest: sha256:{digest}", f"WARC-Payload-Length: {size}", "Content-Type: text/html; charset=utf-8",
+        f"WARC-Date: {date}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
+        f"WARC-Payload-Digest: sha256:{digest}", f"WARC-Payload-Length: {size}", "Content-Type: application/http; msgtype=response",
     ]
     if url is not None:
         # White space would end the header field, so it is percent-encoded, as URLs require.
-        fields.insert(3, "WARC-Target-URI: " + "".join(f"%{ord(c):02X}" if c in "%\r\n" else c for c in url))
+        fields.insert(4, "WARC-Target-URI: " + "".join(f"%{ord(c):02X}" if c in "%\r\n" else c for c in url))
     if refers_to is not None:
         fields += [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {PROFILE}"]
         payload = b""
-    fields.append(f"Content-Length: {len(payload)}")
-    return "\r\n".join(fields).encode("utf-8", "replace") + b"\r\n\r\n" + payload + b"\r\n\r\n"
+    block = f"{HTTP_HEADER}Content-Length: {size}\r\n\r\n".encode() + payload
+    fields.append(f"Content-Length: {len(block)}")
+    return "\r\n".join(fields).encode("utf-8", "replace") + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 def parse_records(data: bytes) -> Iterator[dict]:
@@ -133,7 +141,7 @@ def parse_records(data: bytes) -> Iterator[dict]:
             url = url and url.replace(code, char)
         yield {"page_id": page("WARC-Record-ID"), "url": url, "payload_bytes": int(fields["WARC-Payload-Length"]),
                "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"), "record_type": fields["WARC-Type"],
-               "refers_to": page("WARC-Refers-To"), "payload": data[end + 4:end + 4 + size]}
+               "refers_to": page("WARC-Refers-To"), "payload": data[data.index(b"\r\n\r\n", end + 4) + 4:end + 4 + size]}
         at = end + 4 + size + 4
 
 
@@ -164,13 +172,15 @@ def write_bundles(pages: DataFrame, folder: str, frame_bytes: int = FRAME_BYTES,
     marked = join_split(rows, firsts, "digest").withColumn(
         "refers_to", F.when(F.col("page_id") > F.col("first_id"), F.col("first_id")))
 
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle = None
         for batch in batches:
             done = []
             for page_id, url, digest, size, refers_to, body in zip(*[c.to_pylist() for c in batch.columns]):
                 bundle = bundle or BundleWriter(folder, frame_bytes)
-                done += bundle.add(page_id, make_record(page_id, url, digest, size, refers_to, body or b""))
+                done += bundle.add(page_id, make_record(page_id, url, digest, size, refers_to, body or b"", date))
                 if bundle.written >= bundle_bytes:
                     done += bundle.close()
                     bundle = None
