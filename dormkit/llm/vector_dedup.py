@@ -5,6 +5,10 @@ in Euclidean distance then often share a bucket, the tuple of several quantised
 tables of such buckets make it near certain. Pairs that share a bucket are checked by their cosine in
 double precision.
 
+Buckets are first filled with short codes instead of vectors: the sides of random planes on which a vector lies.
+Near vectors differ on few planes and unrelated ones on about half, so the codes show which vectors have
+a likely partner in which bucket. Only those are sent there whole.
+
 Equal vectors are one entry, however many rows hold them. A bucket's entries become link counts and at
 most one edge each, never a row for each pair. A pair that meets in several tables is counted in the
 first alone. Buckets with more than ``MAX_BLOCK`` entries are compared block by block in parallel.
@@ -30,6 +34,9 @@ MIN_FOUND = 0.995
 # Unrelated vectors that a vector may expect to meet in one bucket.
 STRANGERS = 32
 MAX_BLOCK = 2_048
+# Planes of a vector's code, and how far above its mean, in standard deviations, the number of planes may be that
+# part a pair of the least cosine. Fewer than one such pair in a million is missed by it.
+PLANES, DEVIATIONS = 128, 5.5
 SEED = 60_013
 
 
@@ -51,6 +58,12 @@ def plan_tables(count: int, min_cosine: float = MIN_COSINE) -> tuple[int, int]:
     return per_bucket, math.ceil(math.log(1 - MIN_FOUND) / math.log(1 - together))
 
 
+def most_parted(min_cosine: float = MIN_COSINE) -> int:
+    """Planes of a code that may part two vectors of at least this cosine."""
+    share = math.acos(max(-1.0, min(1.0, min_cosine))) / math.pi
+    return min(PLANES, math.ceil(PLANES * share + DEVIATIONS * math.sqrt(PLANES * share * (1 - share))))
+
+
 def usable(vector: str = "embedding") -> F.Column:
     """Whether a vector has a direction: no null or non-finite component, and not all zero."""
     v = F.col(vector)
@@ -70,29 +83,118 @@ ENTRY = pa.schema([("bucket", pa.int64()), ("id", pa.int64()), ("copies", pa.int
 ENTRY_DDL = "bucket long, id long, copies long, table int, buckets array<long>, vector binary"
 
 
-def _into_buckets(per_bucket: int, tables: int, width: float):
-    """Arrow function from distinct vectors to one row for each of their buckets."""
+class _Buckets:
+    """The random projections of all tables and planes, for vectors of one length."""
+
+    def __init__(self, size: int, per_bucket: int, tables: int, width: float):
+        rng = np.random.default_rng(SEED + size)
+        self.size, self.tables, self.per_bucket, self.width = size, tables, per_bucket, width
+        self.directions, self.shifts = rng.standard_normal((size, per_bucket * tables)), rng.random(per_bucket * tables) * width
+        self.mixers = rng.integers(1, 1 << 62, (tables, per_bucket)) | 1
+        self.planes = rng.standard_normal((size, PLANES))
+
+    def keys(self, unit: np.ndarray) -> np.ndarray:
+        """The bucket of each vector in each table."""
+        cells = np.floor((unit @ self.directions + self.shifts) / self.width).astype(np.int64).reshape(-1, self.tables, self.per_bucket)
+        return (cells * self.mixers).sum(axis=2) + np.arange(self.tables) * 0x5851F42D4C957F2D % (1 << 62) + self.size
+
+    def codes(self, unit: np.ndarray) -> np.ndarray:
+        """The sides of all planes as two 64-bit numbers."""
+        return np.packbits(unit @ self.planes > 0, axis=1).view(np.int64)
+
+
+def _by_length(per_bucket: int, tables: int, width: float, work):
+    """Arrow function that hands ``work`` the rows of each vector length apart; the vectors are the last column."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        drawn: dict[int, tuple] = {}
+        drawn: dict[int, _Buckets] = {}
         for batch in batches:
-            sizes = np.diff(batch.column(2).offsets.to_numpy())
-            for size in np.unique(sizes):  # vectors of different lengths never meet
+            vectors = batch.column(batch.num_columns - 1)
+            sizes = np.diff(vectors.offsets.to_numpy())
+            for size in map(int, np.unique(sizes)):  # vectors of different lengths never meet
                 part = batch.filter(pa.array(sizes == size))
                 if size not in drawn:
-                    rng = np.random.default_rng(SEED + int(size))
-                    drawn[size] = (rng.standard_normal((size, per_bucket * tables)), rng.random(per_bucket * tables) * width,
-                                   rng.integers(1, 1 << 62, (tables, per_bucket)) | 1)
-                directions, shifts, mixers = drawn[size]
-                unit = unit_rows(part.column(2))
-                cells = np.floor((unit @ directions + shifts) / width).astype(np.int64).reshape(-1, tables, per_bucket)
-                keys = (cells * mixers).sum(axis=2) + np.arange(tables) * 0x5851F42D4C957F2D % (1 << 62) + int(size)
-                packed = pa.array([row.tobytes() for row in unit], pa.binary())
-                listed = pa.ListArray.from_arrays(np.arange(len(unit) + 1, dtype=np.int32) * tables, keys.ravel())
-                for t in range(tables):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys[:, t]), part.column(0), part.column(1), pa.array(np.full(len(unit), t, np.int32)),
-                         listed, packed], schema=ENTRY)
+                    drawn[size] = _Buckets(size, per_bucket, tables, width)
+                yield from work(part, unit_rows(part.column(part.num_columns - 1)), drawn[size])
+
+    return run
+
+
+SKETCH_DDL = "bucket long, id long, table short, left long, right long"
+
+
+def _sketched(part: pa.RecordBatch, unit: np.ndarray, drawn: _Buckets) -> Iterator[pa.RecordBatch]:
+    """One short row for each bucket of each vector."""
+    keys, codes = drawn.keys(unit), drawn.codes(unit)
+    for t in range(drawn.tables):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys[:, t]), part.column("id"), pa.array(np.full(len(unit), t, np.int16)), pa.array(codes[:, 0]), pa.array(codes[:, 1])],
+            ["bucket", "id", "table", "left", "right"])
+
+
+def _into_buckets(part: pa.RecordBatch, unit: np.ndarray, drawn: _Buckets) -> Iterator[pa.RecordBatch]:
+    """One whole row for each bucket of a vector that its ``tables`` name."""
+    keys = drawn.keys(unit)
+    packed = pa.array([row.tobytes() for row in unit], pa.binary())
+    listed = pa.ListArray.from_arrays(np.arange(len(unit) + 1, dtype=np.int32) * drawn.tables, keys.ravel())
+    wanted = part.column("tables")
+    row, table = np.repeat(np.arange(len(unit)), np.diff(wanted.offsets.to_numpy())), wanted.flatten().to_numpy().astype(np.int32)
+    for t in np.unique(table):
+        of = pa.array(row[table == t])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys[of.to_numpy(), t]), part.column("id").take(of), part.column("copies").take(of),
+             pa.array(np.full(len(of), t, np.int32)), listed.take(of), packed.take(of)], schema=ENTRY)
+
+
+def _with_partner(most: int, max_block: int):
+    """Arrow function over short rows sorted by bucket: ``(id, table)`` of those with a likely partner there.
+
+    Rows of buckets above ``max_block`` all pass.
+    """
+
+    def likely(rows: pa.Table) -> np.ndarray:
+        keys = rows["bucket"].to_numpy()
+        left, right = (rows[c].to_numpy().view(np.uint64) for c in ("left", "right"))  # bits of signed numbers are counted without sign
+        starts = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1))
+        sizes = np.diff(starts, append=len(keys))
+        marked = np.repeat(sizes > max_block, sizes)
+        ahead = np.repeat(starts + sizes, sizes) - np.arange(len(keys))  # rows from here to the bucket's end
+        at = np.flatnonzero(~marked & (ahead > 1))
+        for step in range(1, max_block):  # each row with the one so many places on, in all buckets at once
+            at = at[ahead[at] > step]
+            if not len(at):
+                break
+            parted = np.bitwise_count(left[at] ^ left[at + step]) + np.bitwise_count(right[at] ^ right[at + step])
+            near = at[parted <= most]
+            marked[near] = marked[near + step] = True
+        return marked
+
+    def told(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        yield from rows.select(["id", "table"]).combine_chunks().to_batches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, overfull = None, None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            if overfull is not None:
+                more = np.equal(rows["bucket"].to_numpy(), overfull)
+                yield from told(rows.filter(pa.array(more)))
+                rows = rows.filter(pa.array(~more))
+            if held is not None:
+                rows = pa.concat_tables([held, rows])
+            if not len(rows):
+                continue
+            keys = rows["bucket"].to_numpy()
+            last = int(np.searchsorted(keys, keys[-1]))  # the last bucket may go on in the next batch
+            if last:
+                yield from told(rows.slice(0, last).filter(pa.array(likely(rows.slice(0, last)))))
+            held = rows.slice(last)
+            if len(held) > max_block:
+                overfull = keys[-1]
+                yield from told(held)
+                held = None
+        if held is not None and len(held):
+            yield from told(held.filter(pa.array(likely(held))))
 
     return run
 
@@ -186,7 +288,12 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, max_block
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found_ddl = f"id long, links long, linked_to long, entry struct<{ENTRY_DDL}>"
 
-    buckets = classes.select("id", "copies", "embedding").mapInArrow(_into_buckets(per_bucket, tables, WIDTH), ENTRY_DDL)
+    sketches = classes.select("id", "embedding").mapInArrow(_by_length(per_bucket, tables, WIDTH, _sketched), SKETCH_DDL)
+    likely = (sketches.repartition(parts, "bucket").sortWithinPartitions("bucket")
+              .mapInArrow(_with_partner(most_parted(min_cosine), max_block), "id long, table short")
+              .groupBy("id").agg(F.collect_list("table").alias("tables")))  # at most one entry for each table
+    buckets = (classes.select("id", "copies", "embedding").join(likely, "id").select("id", "copies", "tables", "embedding")
+               .mapInArrow(_by_length(per_bucket, tables, WIDTH, _into_buckets), ENTRY_DDL))
     found = staged(buckets.repartition(parts, "bucket").sortWithinPartitions("bucket")
                    .mapInArrow(_links(min_cosine, max_block), found_ddl), "vector-links")
     overfull = found.filter("entry IS NOT NULL").select("entry.*")
