@@ -11,6 +11,7 @@ Everything runs row by row inside Spark, with no shuffle, on whole texts.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,37 @@ HARMLESS = (r"sha(?:256|384|512)-[A-Za-z0-9+/_=-]+|;base64,[A-Za-z0-9+/_=-]+"
 # Alphabets and placeholders, matched against the string that is scored and nothing around it.
 PLACEHOLDER = r"(?i)abcdefghijklm|0123456789abcdef|example"
 
+# Matches in one text that are walked together.
+WALKED = 256
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` made once: inside a lambda it would be made again for every element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _walked(items: Column, first: int, onward: Callable[[Column, Column], Column]) -> Column:
+    """Blocks of ``(before, item)``, where ``onward(before, item)`` is the next item's ``before``.
+
+    ``items`` is not empty. Growing one list item by item would copy it each time, so items are walked in blocks: once for what
+    each block leads to, then inside all blocks.
+    """
+
+    def walk(blocks: Column) -> Column:
+        ends = F.aggregate(
+            blocks, F.array(F.lit(first)),
+            lambda acc, b: F.concat(acc, F.array(F.aggregate(b, F.element_at(acc, -1), onward))))
+        return _once(ends, lambda e: F.transform(blocks, lambda b, i: F.aggregate(
+            b, F.struct(F.get(e, i).alias("at"), F.slice(F.transform(b, lambda x: F.struct(F.lit(first).alias("before"), x.alias("item"))),
+                                                        F.lit(1), F.lit(0)).alias("found")),
+            lambda acc, x: F.struct(onward(acc["at"], x).alias("at"), F.concat(
+                acc["found"], F.array(F.struct(acc["at"].alias("before"), x.alias("item")))).alias("found")),
+            lambda acc: acc["found"])))
+
+    return _once(items, lambda every: _once(F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(every) - 1) / WALKED).cast("int")),
+        lambda n: F.slice(every, n * WALKED + 1, F.lit(WALKED))), walk))
+
 
 def _located(text: Column, pattern: str, group: int = 0) -> Column:
     """Matches of ``pattern`` as an array of (start, end, value), in code points, end exclusive.
@@ -63,18 +95,32 @@ def _located(text: Column, pattern: str, group: int = 0) -> Column:
     gaps = F.transform(F.split(text, pattern, -1), lambda s: F.length(s))
     hits = F.regexp_extract_all(text, p, F.lit(0))
     values = hits if group == 0 else F.regexp_extract_all(text, p, F.lit(group))
-    steps = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(hits)).alias("gap"),
-                         F.transform(hits, lambda s: F.length(s)).alias("size"), values.alias("value"))
+    steps = _once(hits, lambda h: F.arrays_zip(F.slice(gaps, F.lit(1), F.size(h)).alias("gap"),
+                                               F.transform(h, lambda s: F.length(s)).alias("size"), values.alias("value")))
+    walked = F.flatten(_walked(steps, 0, lambda at, s: at + s["gap"] + s["size"]))
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    walked = F.aggregate(
-        steps, F.struct(F.lit(0).alias("at"), none.alias("found")),
-        lambda acc, s: F.struct(
-            (acc["at"] + s["gap"] + s["size"]).alias("at"),
-            F.concat(acc["found"], F.array(F.struct(
-                (acc["at"] + s["gap"]).alias("start"), (acc["at"] + s["gap"] + s["size"]).alias("end"),
-                s["value"].alias("value")))).alias("found")),
-        lambda acc: acc["found"])
-    return F.when(text.rlike(pattern), walked).otherwise(none)
+    return F.when(text.rlike(pattern), F.transform(walked, lambda w: F.struct(
+        (w["before"] + w["item"]["gap"]).alias("start"), (w["before"] + w["item"]["gap"] + w["item"]["size"]).alias("end"),
+        w["item"]["value"].alias("value")))).otherwise(none)
+
+
+def _replaced(text: Column, spans: Column, by: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with ``by(before, span)`` for each of ``spans``, which are sorted by start.
+
+    ``before`` is where the spans so far end, and may lie inside or beyond an overlapping span. Each block of spans first
+    takes its own part of the text, because finding a place in a text means counting characters from its beginning.
+    """
+
+    def block(spans_in: Column) -> Column:
+        start, last = F.get(spans_in, 0)["before"], F.element_at(spans_in, -1)
+        end = F.greatest(last["before"], last["item"]["end"])
+        return _once(F.substring(text, start + 1, end - start), lambda part: F.array_join(F.transform(spans_in, lambda s: F.concat(
+            F.substring(part, s["before"] - start + 1, F.greatest(s["item"]["start"] - s["before"], F.lit(0))), by(s["before"], s["item"]))), ""))
+
+    end = F.array_max(F.transform(spans, lambda s: s["end"]))
+    whole = F.concat(F.array_join(F.transform(_walked(spans, 0, lambda at, s: F.greatest(at, s["end"])), block), ""),
+                     F.substring(text, end + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -122,15 +168,8 @@ def _looks_random(value: Column) -> Column:
 
 def _blanked(text: Column, spans: Column) -> Column:
     """``text`` with a space for each character inside ``spans``, so that all positions stay."""
-    cut = F.aggregate(
-        F.array_sort(spans), F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")),
-        lambda acc, s: F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.concat(acc["out"], F.array(
-                F.substring(text, acc["at"] + 1, s["start"] - acc["at"]),
-                F.repeat(F.lit(" "), s["end"] - F.greatest(acc["at"], s["start"])))).alias("out")),
-        lambda acc: F.concat(F.array_join(acc["out"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, cut).otherwise(text)
+    return _once(F.array_sort(spans), lambda found: _replaced(
+        text, found, lambda before, s: F.repeat(F.lit(" "), s["end"] - F.greatest(before, s["start"]))))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -177,14 +216,8 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     Overlapping spans become one replacement, named for the first. All rows stay, and texts without
     secrets are unchanged.
     """
-    cut = F.aggregate(
-        F.col("secrets"), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda acc, s: F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(s["start"] < acc["at"], acc["out"]).otherwise(F.concat(
-                acc["out"], F.substring(F.col("text"), acc["at"] + 1, s["start"] - acc["at"]),
-                F.lit("["), s["kind"], F.lit("]"))).alias("out")),
-        lambda acc: F.concat(acc["out"], F.substring(F.col("text"), acc["at"] + 1, F.length("text"))))
+    cut = _replaced(F.col("text"), F.col("secrets"), lambda before, s: F.when(
+        s["start"] < before, "").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]"))))
     used = ("text", "n_chars") if "n_chars" in docs.columns else ("text",)
     clean = find_secrets(packed(docs, *used)).withColumn("text", F.when(F.size("secrets") > 0, cut).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
