@@ -9,11 +9,14 @@ result.
 A notice may also stand inside a longer passage, or a license text on one line with other text. So
 wherever a text has a landmark word of a template, the template is laid over the text at that word and
 compared with the words it covers.
+
+The GNU licenses share most of their wording, so a passage is only taken for one whose name and version it has.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +33,10 @@ NAMES = {
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0"),
     "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
     "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
+    "GPL-1.0": ("GNU General Public License, version 1",),
     "GPL-2.0": ("GNU General Public License, version 2", "GNU GPL v2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GNU GPL v3"),
+    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3",),
     "AGPL-3.0": ("GNU Affero General Public License, version 3",),
     "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0"),
@@ -42,6 +47,19 @@ NAMES = {
 # Common wordings of a one-line notice.
 NOTICES = ("Licensed under {}", "Licensed under the {}", "Released under the {}", "This work is licensed under the {}",
            "This project is licensed under the terms of the {}")
+# The header of files under a GNU license, and its words by license.
+GNU_HEADER = """This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the
+    Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+GNU = {
+    "GPL-1.0": ("program", "General Public License", "1"),
+    "GPL-2.0": ("program", "General Public License", "2"),
+    "GPL-3.0": ("program", "General Public License", "3"),
+    "LGPL-2.1": ("library", "Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("library", "Lesser General Public License", "3"),
+    "AGPL-3.0": ("program", "Affero General Public License", "3"),
+}
+# Word bigrams that hold a GNU license's name or version.
+GNU_MARKS = r"^(gnu (general|lesser|library|affero|gpl)|(version|v|gpl) v?[0-9]+|2 [01])$"
 # The paragraph by which a longer license text or file header is recognised.
 PARAGRAPHS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -56,15 +74,10 @@ PARAGRAPHS = {
         promote products derived from this software without specific prior written permission.""",
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0""",
-    "GPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
-        your option) any later version.""",
-    "GPL-2.0": """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation; either version 2 of the License, or (at
-        your option) any later version.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
         MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
     "Unlicense": """This is free and unencumbered software released into the public domain.""",
+    **{spdx: GNU_HEADER.format(*words) for spdx, words in GNU.items()},
 }
 
 _MIT_REST = """The above copyright notice and this permission notice shall be included in all copies or substantial
@@ -122,6 +135,20 @@ def word_bigrams(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
+def gnu_marks(bigrams: list[str]) -> list[str]:
+    """The bigrams that tell a GNU template from its relatives; none for other licenses."""
+    return sorted(b for b in bigrams if re.match(GNU_MARKS, b)) if any(b.startswith("gnu ") for b in bigrams) else []
+
+
+def _same_marks(bigrams: Column, marks: Column) -> Column:
+    """Whether a passage has the name and version of a GNU template, and no others. True for other templates."""
+    return (F.size(marks) == 0) | (F.array_sort(F.array_distinct(F.filter(bigrams, lambda b: b.rlike(GNU_MARKS)))) == marks)
+
+
+def _strings(values: Iterable[str]) -> Column:
+    return F.array(*map(F.lit, values)).cast("array<string>")
+
+
 def anchor_words(min_dice: float = MIN_DICE) -> list[str]:
     """Words of which every passage similar enough to some template has at least one.
 
@@ -149,7 +176,8 @@ def _laid_over(text: Column, min_dice: float) -> Column:
     known = [(spdx, len(re.findall("[a-z0-9]+", t.lower())), word_bigrams(t), landmarks(t)) for spdx, t in templates()]
     literal = F.array(*[F.struct(
         F.lit(spdx).alias("license"), F.lit(n).alias("words"), F.array(*map(F.lit, bigrams)).alias("bigrams"),
-        F.array(*map(F.lit, marks)).alias("marks"), F.array(*map(F.lit, marks.values())).alias("places"))
+        F.array(*map(F.lit, marks)).alias("marks"), F.array(*map(F.lit, marks.values())).alias("places"),
+        _strings(gnu_marks(bigrams)).alias("gnu"))
         for spdx, n, bigrams, marks in known])
     every = sorted({w for *_, marks in known for w in marks})
 
@@ -164,9 +192,11 @@ def _laid_over(text: Column, min_dice: float) -> Column:
                 covered = F.slice(t["bigrams"], start + 1, F.greatest(words - 1, F.lit(0)))
                 shared = F.size(F.array_intersect(covered, k["bigrams"]))
                 return F.struct((-2.0 * shared / (F.size(F.array_distinct(covered)) + F.size(k["bigrams"]))).alias("minus"),
-                                k["license"].alias("license"), start.alias("start"), words.alias("words"))
+                                k["license"].alias("license"), start.alias("start"), words.alias("words"), k["gnu"].alias("gnu"))
 
-            return F.array_min(F.transform(F.filter(literal, lambda k: F.array_contains(k["marks"], m["word"])), compare))
+            laid = F.transform(F.filter(literal, lambda k: F.array_contains(k["marks"], m["word"])), compare)
+            return F.array_min(F.filter(laid, lambda h: (h["minus"] <= -min_dice) & _same_marks(
+                F.slice(t["bigrams"], h["start"] + 1, F.greatest(h["words"] - 1, F.lit(0))), h["gnu"])))
 
         return F.transform(F.filter(F.transform(at, best), lambda h: h["minus"] <= -min_dice), lambda h: F.struct(
             h["minus"].alias("minus"), h["license"].alias("license"),
@@ -193,7 +223,7 @@ def find_licenses(docs: DataFrame, min_dice: float = MIN_DICE) -> DataFrame:
     factor = (2 - min_dice) / min_dice
     least, most = min(len(b) for _, b in known) / factor, max(len(b) for _, b in known) * factor
     literal = F.array(*[F.struct(F.lit(s).alias("license"), F.lit(len(b)).alias("size"),
-                                 F.array(*map(F.lit, b)).alias("bigrams")) for s, b in known])
+                                 F.array(*map(F.lit, b)).alias("bigrams"), _strings(gnu_marks(b)).alias("gnu")) for s, b in known])
     anchors = F.array(*map(F.lit, anchor_words(min_dice)))
 
     def telling(passage: Column) -> Column:
@@ -212,8 +242,10 @@ def find_licenses(docs: DataFrame, min_dice: float = MIN_DICE) -> DataFrame:
         near = F.filter(literal, lambda t: (t["size"] <= n * factor) & (n <= t["size"] * factor))
         scored = F.transform(near, lambda t: F.struct(
             (-2.0 * F.size(F.array_intersect(p["bigrams"], t["bigrams"])) / (n + t["size"])).alias("minus"),
-            t["license"].alias("license"), p["passage"].alias("passage")))
-        return F.array_min(scored)  # the most similar, then the first by name
+            t["license"].alias("license"), p["passage"].alias("passage"), t["gnu"].alias("gnu")))
+        alike = F.filter(scored, lambda h: (h["minus"] <= -min_dice) & _same_marks(p["bigrams"], h["gnu"]))
+        best = F.array_min(alike)  # the most similar, then the first by name
+        return F.struct(best["minus"].alias("minus"), best["license"].alias("license"), best["passage"].alias("passage"))
 
     hits = F.array_sort(F.filter(F.concat(F.transform(counted, compare), _laid_over(text, min_dice)), lambda h: h["minus"] <= -min_dice))
     first_of_each = F.aggregate(
