@@ -2,12 +2,14 @@
 
 The graph links every vector to its nearest known others. It starts from blocks of vectors that lie
 close in some random ordering. Each round then joins every vector with the neighbours of its
-neighbours, who are likely neighbours too, and keeps the best. A query walks the graph: the neighbours
+neighbours, who are likely neighbours too, and keeps the best, until few links change. A query walks the graph: the neighbours
 of the best vectors found so far are scored until none of the best is left unexplored.
 
 Both parts are Spark joins over the whole table, with one pass for all vectors or all queries at a
 time. They score vectors rounded to one byte per component; the best are scored again exactly, in
-double precision on the original vectors. Equal vectors are one node, so a value that a third of all
+double precision on the original vectors. Links are followed both ways. A popular vector has no long list of those that
+link to it: the best are its own, and each of the others is passed on to a better one, so every vector
+stays within reach and no list grows with the table. Equal vectors are one node, so a value that a third of all
 rows share costs no more than any other.
 """
 
@@ -24,7 +26,11 @@ from dormkit.llm.common import staged, table
 from dormkit.llm.vector_dedup import unit_rows, usable
 
 NEIGHBOURS = 24
-STARTS, BLOCK, ROUNDS = 6, 256, 3
+STARTS, BLOCK = 6, 256
+# Rounds end when less than this share of all links is new. Each round about halves it.
+SETTLED = 0.1
+# Incoming links that a vector keeps, and how many of the others each incoming one takes over.
+INCOMING, PASSED_ON = 96, 8
 # Vectors that a query keeps in view. More find more of the true neighbours and cost more.
 BEAM = 256
 # The best of the view that are scored exactly.
@@ -70,6 +76,10 @@ def _by_group(work: Callable[[pa.Table], pa.Table | None], limit: int | None = N
             for a, b in zip(starts[:-1], starts[1:]):
                 yield from done(rows.slice(a, b - a))
             held = rows.slice(starts[-1])
+            if limit and len(held) > limit:  # full parts of a long group need not wait for its end
+                full = len(held) // limit * limit
+                yield from done(held.slice(0, full))
+                held = held.slice(full)
         if held is not None and len(held):
             yield from done(held)
 
@@ -102,11 +112,21 @@ def _best_edges(edges: DataFrame, k: int) -> DataFrame:
     return once.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= k).drop("_n")
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+def followed_links(edges: DataFrame, incoming: int = INCOMING, passed_on: int = PASSED_ON) -> DataFrame:
+    """``(a, b)``: the links of ``edges`` both ways, at most ``k + incoming + k * passed_on`` for each ``a``.
+
+    The vectors that link to one are ranked by score. The first ``incoming`` are linked back; each
+    later one is linked from an earlier one, ``passed_on`` ranks to one, which is a likely neighbour of it.
+    """
+    order = Window.partitionBy("b").orderBy(F.col("score").desc(), "a")
+    ranked = edges.withColumn("_n", F.row_number().over(order) - 1)
+    back = ranked.filter(F.col("_n") < incoming).select(F.col("b").alias("a"), F.col("a").alias("b"))
+    later = ranked.filter(F.col("_n") >= incoming).select("b", F.col("a").alias("child"), F.floor(F.col("_n") / passed_on).alias("_n"))
+    adopted = later.join(ranked.select("b", "_n", "a"), ["b", "_n"]).select("a", F.col("child").alias("b"))
+    return edges.select("a", "b").unionByName(back).unionByName(adopted).distinct()
 
 
-def neighbour_graph(nodes: DataFrame, k: int = NEIGHBOURS, rounds: int = ROUNDS) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, k: int = NEIGHBOURS, settled: float = SETTLED) -> DataFrame:
     """Edges ``(a, b, score)`` from each of ``nodes`` (``id``, ``code``, ``place``) to its ``k`` nearest known."""
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Sorted blocks instead of buckets: a dense region is cut into as many blocks as it needs.
@@ -114,15 +134,19 @@ def neighbour_graph(nodes: DataFrame, k: int = NEIGHBOURS, rounds: int = ROUNDS)
     ordered = (spread.repartitionByRange(parts, "start", "at").sortWithinPartitions("start", "at")
                .select("start", "id", "code", F.lit(-2.0).cast("float").alias("worst")))
     edges = staged(_best_edges(ordered.mapInArrow(_by_group(_nearest_in_block(k), BLOCK), EDGE_DDL), k), "graph")
-    for _ in range(rounds):
+    new = 1.0
+    while new > settled:  # links only get better, so this ends
         worst = edges.groupBy("a").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).otherwise(-2.0).cast("float").alias("worst"))
         known = nodes.select("id", "code").join(worst.withColumnRenamed("a", "id"), "id", "left").withColumn(
             "worst", F.coalesce("worst", F.lit(-2.0).cast("float")))
-        circles = (_both_ways(edges).withColumnRenamed("b", "id").join(known, "id").select("a", "id", "code", "worst")
+        circles = (followed_links(edges).withColumnRenamed("b", "id").join(known, "id").select("a", "id", "code", "worst")
                    .unionByName(known.select(F.col("id").alias("a"), "id", "code", "worst")))
         found = (circles.repartition(parts, "a").sortWithinPartitions("a")
-                 .mapInArrow(_by_group(_nearest_in_block(k // 2), 4 * BLOCK), EDGE_DDL))
-        edges = staged(_best_edges(edges.unionByName(found), k), "graph")
+                 .mapInArrow(_by_group(_nearest_in_block(k // 2)), EDGE_DDL))
+        better = staged(_best_edges(edges.unionByName(found), k), "graph")
+        kept = better.join(edges.select("a", "b"), ["a", "b"], "left_semi").count()
+        new = 1 - kept / max(1, better.count())
+        edges = better
     return edges
 
 
@@ -134,7 +158,7 @@ def search_graph(queries: DataFrame, nodes: DataFrame, edges: DataFrame, beam: i
     """
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Each node with its neighbours' codes, laid out once by node, so that a step moves only the queries.
-    near = (_both_ways(edges).withColumnRenamed("b", "id").join(nodes.select("id", "code"), "id").groupBy("a")
+    near = (followed_links(edges).withColumnRenamed("b", "id").join(nodes.select("id", "code"), "id").groupBy("a")
             .agg(F.collect_list(F.struct("id", "code")).alias("near")).repartition(parts, "a").persist())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

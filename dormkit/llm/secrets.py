@@ -74,9 +74,11 @@ def _walked(items: Column, first: int, onward: Callable[[Column, Column], Column
         ends = F.aggregate(
             blocks, F.array(F.lit(first)),
             lambda acc, b: F.concat(acc, F.array(F.aggregate(b, F.element_at(acc, -1), onward))))
+        def none(b: Column) -> Column:  # an empty list of the result's type
+            return F.slice(F.transform(b, lambda x: F.struct(F.lit(first).alias("before"), x.alias("item"))), F.lit(1), F.lit(0))
+
         return _once(ends, lambda e: F.transform(blocks, lambda b, i: F.aggregate(
-            b, F.struct(F.get(e, i).alias("at"), F.slice(F.transform(b, lambda x: F.struct(F.lit(first).alias("before"), x.alias("item"))),
-                                                        F.lit(1), F.lit(0)).alias("found")),
+            b, F.struct(F.get(e, i).alias("at"), none(b).alias("found")),
             lambda acc, x: F.struct(onward(acc["at"], x).alias("at"), F.concat(
                 acc["found"], F.array(F.struct(acc["at"].alias("before"), x.alias("item")))).alias("found")),
             lambda acc: acc["found"])))
