@@ -59,6 +59,14 @@ def test_numbers_and_times_are_judged_as_written(spark):
         assert r["v"] == brute.to_ts(r["t"])
 
 
+def test_filters_on_whole_numbers_stay_compiled(spark):
+    rows = spark.range(3).selectExpr("string(id) AS t", "'number' AS k")
+    twice = rows.withColumn("a", integer_value(F.col("t"), F.col("k"))).filter(F.col("a") + F.col("a") * F.col("a") > 1)
+    plan = twice._jdf.queryExecution().optimizedPlan().toString()
+    assert len(plan) < 60_000  # code for much more than this outgrows what a Java method can hold
+    assert [r["a"] for r in twice.collect()] == [1, 2]
+
+
 @pytest.mark.parametrize("fmt", ["json", "xml"])
 def test_report_run_writes_each_report(spark, tmp_dir, fmt):
     rooms = landed(spark, "rooms", [(0, "a", [{"id": 1, "name": "<One> & \"1\""}, {"id": 2, "name": None}, {"id": 3, "name": "Empty"}, {"id": 4, "name": "Four"}])])
