@@ -7,7 +7,10 @@ import datetime as dt
 import json
 import tempfile
 
+from pyspark.sql import functions as F
+
 from dormkit.operators import validation as v
+from dormkit.operators.ordering import with_position
 from dormkit.plans import loads
 from dormkit.sources.store import TableStore
 from dormkit.sources.tables import DOCS_SCHEMA, ROOMS
@@ -75,3 +78,9 @@ def test_no_record_ends_the_job(spark):
                                                     spark.createDataFrame([], ROOMS.schema), spark.createDataFrame([], v.STUDENTS.schema)))
     lines = {(r["target"], r["rule"]): (r["records"], r["total"]) for r in summary.collect()}
     assert len(lines) == 15 and lines["rooms", "malformed"] == (1, 3) and lines["students", "orphan"] == (0, 0)
+
+
+def test_few_rows_are_numbered_in_few_tasks(spark):
+    numbered = with_position(spark.range(100, numPartitions=1), [F.col("id").desc()])
+    assert numbered.rdd.getNumPartitions() == 1
+    assert {r["id"]: r["position"] for r in numbered.collect()} == {i: 100 - i for i in range(100)}
