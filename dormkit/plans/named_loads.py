@@ -56,6 +56,14 @@ def column_types(values: DataFrame, *by: str) -> DataFrame:
     return counts.select(*by, "column_name", found.alias("type"), "filled")
 
 
+def with_columns_found(values: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """``values`` (``table_name``, ``m``) with what ``found`` (one line for each table and column) says of their column.
+
+    The short list is sent to the values. Dealt by column, all values of one column would meet in one task.
+    """
+    return values.withColumn("column_name", F.col("m.key")).join(F.broadcast(found), ["table_name", "column_name"], how)
+
+
 def typed_value(member: Column, kind: str) -> Column:
     """A member's value as one of the four column types; null if absent, null or not of the type.
 
@@ -94,7 +102,7 @@ def discover_tables(spark: SparkSession, tables: NamedTables, feeds: dict[str, D
     as_text = F.coalesce(F.when(F.col("type") == "bigint", typed_value(m, "bigint").cast("string")),
                          F.when(F.col("type") == "double", (typed_value(m, "double") + 0.0).cast("string")),  # -0.0 equals 0.0
                          m["text"])
-    typed = values.withColumn("column_name", F.col("m.key")).join(found, ["table_name", "column_name"])
+    typed = with_columns_found(values, found)
     distinct = typed.groupBy("table_name", "column_name").agg(F.count_distinct(as_text).alias("distinct_values"))
     described = found.join(distinct, ["table_name", "column_name"]).select(
         "table_name", "column_name", "type", "rows", "filled", "distinct_values").checkpoint(eager=True)
@@ -133,8 +141,8 @@ def load_named_files(spark: SparkSession, tables: NamedTables, feeds: dict[str,
     fits = ((F.col("m.kind") == "null") | (kind == "string")
             | F.when(kind == "bigint", typed_value(m, "bigint").isNotNull()).when(kind == "double", typed_value(m, "double").isNotNull())
             .otherwise(F.col("m.kind") == "boolean"))
-    values = records.select("table_name", *FILE, F.explode("members").alias("m")).withColumn("column_name", F.col("m.key"))
-    misfits = (values.join(known, ["table_name", "column_name"], "left").filter(kind.isNull() | ~fits)
+    values = records.select("table_name", *FILE, F.explode("members").alias("m"))
+    misfits = (values.withColumn("column_name", F.col("m.key")).join(known, ["table_name", "column_name"], "left").filter(kind.isNull() | ~fits)
                .select("table_name", *FILE).distinct().withColumn("misfit", F.lit(True)))
     shown = known.groupBy("table_name").agg(F.array_sort(F.collect_list(F.concat_ws(":", "column_name", "type"))).alias("shown"))
     judged = (files.join(first, "table_name", "left").join(misfits, ["table_name", *FILE], "left").join(shown, "table_name", "left")

@@ -4,8 +4,9 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from dormkit.plans.named_loads import discover_tables, load_named_files
+from dormkit.plans.named_loads import discover_tables, load_named_files, with_columns_found
 from dormkit.sources.named_tables import NamedTables, exact_names
 from dormkit.sources.tables import DOCS_SCHEMA, read_docs
 from tests import brute_named
@@ -77,3 +78,16 @@ def test_later_loads_append_to_the_same_tables(spark, tmp_dir):
         ("pets.json", False, False, 3), ("pets.json", True, False, 3), ("toys.json", True, True, 1)]
     assert sorted((r["id"], r["name"]) for r in tables.read("pets").collect()) == [(1, "Made Up"), (2, None), (3, None)]
     assert load_named_files(spark, tables, feed(("pets", 1, []))).isEmpty()
+
+
+def test_values_of_one_column_stay_spread(spark):
+    member = "struct<key: string, kind: string, text: string, whole: long>"
+    values = spark.createDataFrame([("t", ("a", "number", str(i), i)) for i in range(400)], f"table_name string, m {member}").repartition(8)
+    found = spark.createDataFrame([("t", "a", "bigint")], "table_name string, column_name string, type string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a list whose size Spark does not know
+    try:
+        tasks = with_columns_found(values, found).select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert tasks == 8
