@@ -142,7 +142,7 @@ def load_named_files(spark: SparkSession, tables: NamedTables, feeds: dict[str,
             | F.when(kind == "bigint", typed_value(m, "bigint").isNotNull()).when(kind == "double", typed_value(m, "double").isNotNull())
             .otherwise(F.col("m.kind") == "boolean"))
     values = records.select("table_name", *FILE, F.explode("members").alias("m"))
-    misfits = (values.withColumn("column_name", F.col("m.key")).join(known, ["table_name", "column_name"], "left").filter(kind.isNull() | ~fits)
+    misfits = (with_columns_found(values, known, "left").filter(kind.isNull() | ~fits)
                .select("table_name", *FILE).distinct().withColumn("misfit", F.lit(True)))
     shown = known.groupBy("table_name").agg(F.array_sort(F.collect_list(F.concat_ws(":", "column_name", "type"))).alias("shown"))
     judged = (files.join(first, "table_name", "left").join(misfits, ["table_name", *FILE], "left").join(shown, "table_name", "left")
