@@ -76,7 +76,7 @@ class Lattices:
                     node = children[node][byte]
                 node_of[node] = i
                 self.inside[list(text[:-1]), list(text[1:])] = True
-        self.next = np.zeros((len(children), 256), np.int32)
+        self.next = np.zeros((len(children), 256), np.min_scalar_type(len(children)))
         for node, following in enumerate(children):
             self.next[node, list(following)] = list(following.values())
         self.piece_at = np.full(len(children), -1, np.int32)
@@ -93,12 +93,15 @@ class Lattices:
         self.weight = weight * 16.0 ** (sizes * sharpness)
 
     def find(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(start, end, piece)`` of every piece found in the words, and of bytes that need their own."""
-        word_end = np.repeat(bounds[1:], np.diff(bounds))
+        """``(start, end, piece)`` of every piece found in the words, and of bytes that need their own.
+
+        Several pieces start at each byte, so places are kept in 32 bits.
+        """
+        word_end = np.repeat(bounds[1:].astype(np.int32), np.diff(bounds))
         lead = data & 0xC0 != 0x80
         width = np.where(data < 0x80, 1, np.where(data < 0xE0, 2, np.where(data < 0xF0, 3, 4)))
         has_piece = np.zeros(len(data), bool)  # by first byte: the whole character is a piece
-        start = np.arange(len(data))
+        start = np.arange(len(data), dtype=np.int32)
         end, node, found = start + 1, self.next[0, data], []
         while len(start):
             piece = self.piece_at[node]
@@ -113,7 +116,7 @@ class Lattices:
             start, end, node = start[on], end[on] + 1, node[on]
         first = np.maximum.accumulate(np.where(lead, np.arange(len(data)), -1))
         word_start = np.repeat(bounds[:-1], np.diff(bounds))
-        alone = np.flatnonzero(~(has_piece[first] & (first >= word_start)))
+        alone = np.flatnonzero(~(has_piece[first] & (first >= word_start))).astype(np.int32)
         found.append((alone, alone + 1, self.byte_piece[data[alone]]))
         return tuple(np.concatenate(x) for x in zip(*found))
 
@@ -123,18 +126,19 @@ class Lattices:
         Word k has the places ``bounds[k] + k`` to ``bounds[k + 1] + k``. ``first`` gives the first piece
         that ends at a place; ``upto`` holds running shares among the pieces that end together.
         """
-        words = np.arange(len(bounds) - 1)
+        words = np.arange(len(bounds) - 1, dtype=np.int32)
         word = np.repeat(words, np.diff(bounds))
         start, end, piece = self.find(data, bounds)
         order = np.argsort(end, kind="stable")
         start, end, piece = start[order], end[order], piece[order]
+        del order
         k = word[start]
         goal = end + k
         self.first = np.searchsorted(goal, np.arange(len(data) + len(words) + 1))
         weight, reached = self.weight[piece], np.zeros(len(piece))
         total = np.zeros(len(data) + len(words))
         total[bounds[:-1] + words] = 1.0
-        depth = end - bounds[k]
+        depth = end - bounds[:-1].astype(np.int32)[k]
         by_depth = np.argsort(depth, kind="stable")
         cuts = np.searchsorted(depth[by_depth], np.arange(1, (depth.max() if len(depth) else 0) + 2))
         lengths = np.diff(bounds)
@@ -149,13 +153,16 @@ class Lattices:
                 long = np.flatnonzero(lengths > d)
                 recent = (bounds[long] + long + d)[:, None] - np.arange(min(self.longest + 1, d))
                 total[recent] /= total[recent].max(axis=1, keepdims=True)
-        running = np.cumsum(reached / np.add.reduceat(reached, ends := np.flatnonzero(np.diff(goal, prepend=-1)))[
-            np.repeat(np.arange(len(ends)), np.diff(ends, append=len(goal)))]) if len(goal) else reached
+        self.piece, self.size = piece, end - start
+        del weight, depth, by_depth, k, start, end
         if len(goal):
-            before = np.repeat(np.arange(len(ends)), np.diff(ends, append=len(goal)))  # earlier groups sum to one each
-            running = running - before
-            running[np.append(ends[1:], len(goal)) - 1] = 2.0  # the last one always ends the search
-        self.upto, self.piece, self.size = running.astype(np.float32), piece, end - start
+            ends = np.flatnonzero(np.diff(goal, prepend=-1))
+            before = np.repeat(np.arange(len(ends), dtype=np.int32), np.diff(ends, append=len(goal)))
+            reached /= np.add.reduceat(reached, ends)[before]
+            np.cumsum(reached, out=reached)
+            reached -= before  # earlier groups sum to one each
+            reached[np.append(ends[1:], len(goal)) - 1] = 2.0  # the last one always ends the search
+        self.upto = reached.astype(np.float32)
 
 
 def _draws(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -202,7 +209,9 @@ def sample(lattices: Lattices, texts: pa.Array, keys: np.ndarray) -> pa.ListArra
             on = left > 0
             base, left, key, shift, begin = base[on], left[on], key[on], shift[on], begin[on]
     taken = at_end > 0
-    counts = np.concatenate([[0], np.cumsum(taken)])[offsets].astype(np.int32)
+    counts = np.zeros(len(data) + 1, np.int32)
+    np.cumsum(taken, out=counts[1:])
+    counts = counts[offsets]
     return pa.ListArray.from_arrays(pa.array(counts), pa.array(at_end[taken] - 1), mask=texts.is_null())
 
 
@@ -213,7 +222,8 @@ def join_pieces(texts: tuple[bytes, ...], ids: pa.ListArray) -> pa.Array:
     flat = ids.flatten().to_numpy(zero_copy_only=False)
     lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes[flat])
-    source = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[flat] - ends + sizes[flat], sizes[flat])
+    source = np.repeat((starts[flat] - ends + sizes[flat]).astype(np.int32), sizes[flat])
+    source += np.arange(len(source), dtype=np.int32)
     data = np.frombuffer(b"".join(texts), np.uint8)[source]
     bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(lengths)])]
     filled = np.diff(bounds) > 0
