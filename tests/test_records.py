@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from dormkit.operators import validation as v
 from dormkit.plans import loads
 from dormkit.sources.store import TableStore
-from dormkit.sources.tables import ROOMS, STUDENTS, read_docs
+from dormkit.sources.tables import DOCS_SCHEMA, ROOMS, STUDENTS, read_docs
 from tests import brute
 
 
@@ -91,3 +92,17 @@ def test_resumed_load_equals_uninterrupted(spark, data_root, tmp_dir):
     for name in ("rooms", "students"):
         assert sorted(map(tuple, cut.read(name).collect())) == sorted(map(tuple, whole.read(name).collect()))
     assert partial <= cut.read("students").count()
+
+
+def test_units_are_written_in_few_steps(spark, tmp_dir, monkeypatch):
+    """The number of writes does not grow with the number of files, and every unit is still recorded as done."""
+    steps, write_load = [], TableStore.write_load
+    monkeypatch.setattr(TableStore, "write_load", lambda self, *args: (steps.append(1), write_load(self, *args)))
+    store = TableStore(spark, f"{tmp_dir}/steps")
+    landed = [(f"landing/{i}/rooms.json", 0, dt.datetime(2024, 1, 1), f'{{"id": {i}, "name": "Room {i}"}}') for i in range(1, 21)]
+    room_docs, student_docs = [spark.createDataFrame(rows, DOCS_SCHEMA) for rows in (landed, [])]
+    files = loads.resumable_full_load(spark, store, room_docs, student_docs, files_per_unit=1)
+    assert files.count() == 20 and len(steps) <= loads.UNIT_WRITES
+    assert sorted(r["id"] for r in store.read("rooms").collect()) == list(range(1, 21))
+    done = spark.read.parquet(f"{store.path('_load_plan')}/*/done")
+    assert done.distinct().count() == done.count() == files.count()
