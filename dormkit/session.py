weekly_append_loads: read the landed records once, not once a week

Symptom: every weekly load scanned both landed tables in full to find its own week, so reads grew with records times weeks.
Evidence: over 132,492 landed records in nine weeks, the event log showed 1,324,920 rows read from the landed tables in 20 scans.
Fix: the landed records are written once, partitioned by week, and each load reads the partition of its week.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1700 -> 1902 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 2.81 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 151 -> 336 MB; at 6 GB of input CPU 5233 -> 4660 s, shuffle 7.23 -> 7.23 GB, spill 0.00 -> 0.00 GB, read 28.29 -> 16.27 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 537 -> 772 MB; with hot keys, at 1 GB of input CPU 1829 -> 1585 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 2.81 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 151 -> 336 MB.

@@ -67,8 +67,11 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/dormkit-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once as Parquet below the checkpoint root, for jobs that read a few of its columns many times."""
+def staged(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
+    """``df`` written once as Parquet below the checkpoint root, for jobs that read a few of its columns many times.
+
+    Jobs that need one value of a ``partition_by`` column read the files of that value only.
+    """
     path = scratch_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
