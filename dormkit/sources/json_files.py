@@ -11,7 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dormkit.operators.ordering import with_position
+from dormkit.operators.ordering import running_max_plus
+from dormkit.session import staged
 
 LAYOUTS = ("array", "lines")
 
@@ -48,7 +49,7 @@ def _array_items(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for name, text in zip(frame["part"], frame["value"]):
             items = items_of(text.lstrip("\ufeff").strip(" \t\r\n"))
             if items:
-                yield pd.DataFrame({"part": name, "block": range(len(items)), "doc": items})
+                yield pd.DataFrame({"part": name, "row": range(len(items)), "doc": items})
 
 
 def read_json_file(spark: SparkSession, path: str, target: str, layout: str = "array") -> DataFrame:
@@ -57,18 +58,24 @@ def read_json_file(spark: SparkSession, path: str, target: str, layout: str = "a
     ``layout`` is ``array``, one array of objects, or ``lines``, one object per line. ``path`` may also be a folder
     of such files, which together are one landed file. Files of lines are split over tasks; an array is
     read by one task, so large tables should come as lines or in several files.
+
+    Each piece that a task reads is numbered by itself and shifted by the pieces before it, so records are neither
+    sorted nor moved.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"unknown layout {layout!r}; use one of {LAYOUTS}")
     source = F.col("_metadata.file_path").alias("part")
     if layout == "array":
         items = spark.read.text(path, wholetext=True).select(source, "value").mapInPandas(
-            _array_items, "part string, block long, doc string")
-        items = items.withColumn("row", F.lit(0).cast("long"))
+            _array_items, "part string, row long, doc string").withColumn("block", F.lit(0).cast("long"))
     else:
         items = spark.read.text(path).filter(F.trim("value") != "").select(
             source, F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("doc"),
             F.monotonically_increasing_id().alias("row"))
-    placed = with_position(items, [F.col("part"), F.col("block"), F.col("row")], "place")
-    return placed.select(F.lit(f"{target}.json").alias("file_path"), (F.col("place") - 1).cast("int").alias("line_no"),
+    items = items.checkpoint(eager=True)  # counted and numbered as read once
+    pieces = items.groupBy("part", "block").agg(F.count(F.lit(1)).alias("records"), F.min("row").alias("first")).select(
+        "*", F.struct("part", "block").alias("piece"), F.lit(None).cast("long").alias("floor"))
+    before = running_max_plus(pieces, "piece", "records", "floor", 0).select("part", "block", "first", "before")
+    placed = items.join(staged(before, "json-pieces"), ["part", "block"])
+    return placed.select(F.lit(f"{target}.json").alias("file_path"), (F.col("before") + F.col("row") - F.col("first")).cast("int").alias("line_no"),
                          F.lit(dt.datetime.now()).cast("timestamp_ntz").alias("arrived_at"), "doc")

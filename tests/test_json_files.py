@@ -36,6 +36,27 @@ def test_records_keep_their_text_and_order(spark, tmp_dir):
         read_json_file(spark, array, "rooms", "csv")
 
 
+@pytest.mark.parametrize("layout", ["array", "lines"])
+def test_files_read_in_pieces_are_numbered_without_moving_their_records(spark, tmp_dir, layout):
+    docs = [json.dumps({"id": n, "name": "x" * (n % 7)}) for n in range(300)]
+    for part, at in enumerate((0, 120, 120, 130)):  # the second file has no record
+        own = docs[at:(120, 120, 130, 300)[part]]
+        write(tmp_dir, f"part-{part}.json", "[" + ",".join(own) + "]" if layout == "array" else "\n".join(own))
+    before = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        got = read_json_file(spark, tmp_dir, "rooms", layout)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert [r["doc"] for r in got.orderBy("line_no").collect()] == docs
+    assert sorted(r["line_no"] for r in got.collect()) == list(range(300))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert got.rdd.getNumPartitions() > 1
+
+
 @pytest.mark.parametrize("text", ['[{"id":1} {"id":2}]', '[{"id":1},,{"id":2}]', '[{"id":1},]', '[{"id":1}', '[{"id":1},', "[", '[,{"id":1}]',
                                   '[{"id":1}] {"id":2}', '[{"id":1}]]', '[{"id":1},{"id":2]'])
 def test_broken_arrays_are_refused(spark, tmp_dir, text):
